@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def floor_div(x: Column, n: int) -> Column:
@@ -19,7 +20,7 @@ def floor_div(x: Column, n: int) -> Column:
 
 def wall_micros(ts: Column) -> Column:
     """Microseconds since the epoch of a wall clock read as UTC (``timestamp_ntz``)."""
-    return F.timestampdiff("MICROSECOND", _EPOCH_NTZ, ts.cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts.cast("timestamp_ntz"))
 
 
 def instant_micros(ts: Column) -> Column:
@@ -47,7 +48,7 @@ def iso_text(c: Column, dtype) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """An instant as a ``timestamp_ntz`` holding its UTC wall clock."""
-    return F.timestampadd("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
 
 
 def utc_text(instant: Column) -> Column:

@@ -51,3 +51,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/quayside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def workers_can_import(spark: SparkSession) -> None:
+    """Let Python workers import this package.
+
+    On a cluster the package is shipped with ``--py-files`` (or installed on the
+    executors).  In local mode the workers start from the driver's environment, so the
+    package root is added to the worker ``PYTHONPATH`` that Spark passes along.
+    """
+    import os
+
+    import quayside
+
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(quayside.__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (current, root) if p)
