@@ -57,6 +57,19 @@ def latest_pages(pages: DataFrame, fmt: str = "json", key: list[str] | None = No
     )
 
 
+def _first_page_where(flagged: DataFrame, group: list[str], flag: str) -> DataFrame:
+    """Per group, the smallest page_no whose ``flag`` is true, keyed by renamed columns."""
+    return (
+        flagged.where(F.col(flag)).groupBy(*group).agg(F.min("page_no").alias("_stop"))
+        .select(*[F.col(c).alias(f"_k_{c}") for c in group], "_stop")
+    )
+
+
+def _join_stops(flagged: DataFrame, stops: DataFrame, group: list[str]) -> DataFrame:
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
+    return flagged.join(stops, on=cond, how="left").drop(*[f"_k_{c}" for c in group])
+
+
 def keep_through_first(pages: DataFrame, group: list[str], is_terminal: Column) -> DataFrame:
     """Keep the pages of each group up to and including the first terminal page.
 
@@ -65,25 +78,15 @@ def keep_through_first(pages: DataFrame, group: list[str], is_terminal: Column)
     pages is not pulled into one task the way a window over the group would be.
     """
     flagged = pages.withColumn("_terminal", is_terminal)
-    stops = (
-        flagged.where(F.col("_terminal"))
-        .groupBy(*group)
-        .agg(F.min("page_no").alias("_stop"))
-    )
-    joined = flagged.join(stops, on=[flagged[c].eqNullSafe(stops[c]) for c in group], how="left")
-    return joined.where(F.col("_stop").isNull() | (flagged["page_no"] <= F.col("_stop"))).select(
-        *[flagged[c] for c in flagged.columns if c != "_terminal"]
-    )
+    joined = _join_stops(flagged, _first_page_where(flagged, group, "_terminal"), group)
+    return joined.where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop"))).drop("_terminal", "_stop")
 
 
 def drop_from_first(pages: DataFrame, group: list[str], is_stop: Column) -> DataFrame:
     """Drop the first stop page of each group and every later page."""
     flagged = pages.withColumn("_stop_here", is_stop)
-    stops = flagged.where(F.col("_stop_here")).groupBy(*group).agg(F.min("page_no").alias("_stop"))
-    joined = flagged.join(stops, on=[flagged[c].eqNullSafe(stops[c]) for c in group], how="left")
-    return joined.where(F.col("_stop").isNull() | (flagged["page_no"] < F.col("_stop"))).select(
-        *[flagged[c] for c in flagged.columns if c != "_stop_here"]
-    )
+    joined = _join_stops(flagged, _first_page_where(flagged, group, "_stop_here"), group)
+    return joined.where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop"))).drop("_stop_here", "_stop")
 
 
 def iso_instant(text: Column) -> Column:
