@@ -272,3 +272,39 @@ def refresh_active_accounts(spark: SparkSession, tables_dir: str, status: str =
 
 
 REFRESH_ACTIVE_ACCOUNTS_SQL = "SELECT * FROM billing_accounts WHERE status = 'Active'"
+
+
+def accept_actions():
+    """Dry-run applier: records every action as applied and changes nothing remote."""
+    def apply(op, obj, ident, payload):
+        return None
+    return apply
+
+
+def delinquent_cancellation(spark: SparkSession, tables_dir: str, applier_factory=accept_actions,
+                            outcomes_dir: str | None = None) -> DataFrame:
+    """Cancel delinquent small-business customers as one ordered action list.
+
+    The actions of :func:`cancellation_actions` are written once, then applied as keyed
+    mutations: each carries an idempotency key, and actions already applied in
+    ``outcomes_dir`` (a previous run's outcome table) are not repeated.  Accounts with
+    negative opening credit are reported and left out.  Returns the action list.
+    """
+    from quayside.operators.delivery import keyed_mutations
+
+    t = _tables(spark, tables_dir)
+    settled, rejected = _settle(t)
+    _report_negative_credit(spark, rejected)
+    actions = B.cancellation_actions(_delinquent(t), t["billing_accounts"], settled)
+    where = scratch_dir(spark, "cancellation-actions")
+    actions.write.parquet(where)
+    actions = spark.read.parquet(where)
+    as_mutations = actions.select(
+        F.col("action").alias("op"), F.lit("account").alias("object"), F.col("seq").alias("id"),
+        F.to_json(F.struct(*B.ACTION_COLUMNS)).alias("payload"),
+    )
+    outcomes = VersionedTable(spark, outcomes_dir or scratch_dir(spark, "cancellation-outcomes"))
+    previous = outcomes.read()
+    applied = keyed_mutations(as_mutations, applier_factory, previous)
+    outcomes.commit(applied if previous is None else previous.unionByName(applied))
+    return actions

@@ -1,0 +1,33 @@
+"""Keep the latest row per key in a versioned table from a stream of changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from quayside.operators.tables import VersionedTable
+
+
+def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the one greatest in ``order`` (partially aggregated)."""
+    cols = df.columns
+    return df.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r")).select(
+        *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+class LatestMerge:
+    """``foreachBatch`` function merging each micro-batch into ``table``.
+
+    Batch ``b`` writes version ``b + 1`` from the last version committed before it, so
+    a replay of the same batch after a restart rewrites the same content, and a row
+    never loses to an older one whatever order the rows arrive in.
+    """
+
+    def __init__(self, table: VersionedTable, key: list[str], order: list[str]):
+        self.table, self.key, self.order = table, key, order
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        earlier = [v for v in self.table.committed() if v < version]
+        current = self.table.spark.read.parquet(self.table._version_path(earlier[-1])) if earlier else None
+        merged = batch if current is None else current.unionByName(batch.select(*current.columns))
+        self.table.commit(latest_per_key(merged, self.key, self.order), version=version)
