@@ -1,4 +1,4 @@
-"""Billing jobs against their reference SQL, and the credit walk against a sequential loop."""
+"""Billing jobs against their checking SQL, and the credit walk against a sequential loop."""
 
 import random
 from decimal import Decimal

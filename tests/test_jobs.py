@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables compared with reference SQL, and checks by rule for jobs
+"""Jobs over the sf0.01 tables compared with checking SQL, and checks by rule for jobs
 whose results SQL cannot state."""
 
 import json
