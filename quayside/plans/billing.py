@@ -234,6 +234,23 @@ def due_bill_runs(spark: SparkSession, tables_dir: str, first_day: str = "2025-0
     return B.due_bill_runs(defs, first_day, last_day)
 
 
+DUE_BILL_RUNS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS run_day FROM generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d)
+), x AS (
+  SELECT b.definition_id, b.execute_on_day AS e, days.run_day,
+         CAST(timezone(b.execute_on_timezone,
+                       (CAST(days.run_day AS TIMESTAMP) + INTERVAL 23 HOUR + INTERVAL 30 MINUTE) AT TIME ZONE 'UTC')
+              AS DATE) AS local_date
+  FROM bill_run_definitions b CROSS JOIN days
+)
+SELECT definition_id, run_day, local_date FROM x
+WHERE e = '*'
+   OR (regexp_full_match(e, '[0-9]+') AND TRY_CAST(e AS BIGINT) <> 0 AND TRY_CAST(e AS BIGINT) = day(local_date))
+   OR (e = 'Last Day of Month' AND local_date = last_day(local_date))
+"""
+
+
 def bill_run_requests(spark: SparkSession, tables_dir: str, run_at_utc: str = "2025-03-31 23:30:00") -> DataFrame:
     """Bill-run requests of the definitions due at the run instant."""
     return B.bill_run_requests(_tables(spark, tables_dir)["bill_run_definitions"], run_at_utc)

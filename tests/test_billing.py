@@ -12,7 +12,7 @@ from quayside.plans import billing as J
 
 JOBS = ["invoice_current_versions", "delinquent_subscriptions", "cancellation_dates", "open_invoices",
         "credit_settlement", "invoice_writeoffs", "settlement_reconciliation", "cancellation_actions",
-        "negative_invoice_credits", "upsert_invoices", "refresh_active_accounts"]
+        "negative_invoice_credits", "upsert_invoices", "refresh_active_accounts", "due_bill_runs"]
 
 
 @pytest.mark.parametrize("name", JOBS)
