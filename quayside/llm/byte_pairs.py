@@ -222,7 +222,7 @@ class PairMerger:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each block of texts: all ids in a row, and where each text's ids begin and end."""
-        for _, _, block in blocks(column, 1 << 22):
+        for _, _, block in blocks(column):
             start = piece_starts(block)
             end = np.append(start[1:], len(block.data))
             ids, count = self.known.of(block.data, start, end, block.hashes(start, end))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import workers_can_import
 from .components import connected_components
-from .tables import stored, text_key
+from .tables import sent_if_small, stored, text_key
 from .textblocks import Block, blocks, by_text, mix, ranges, utf8
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
@@ -114,8 +114,8 @@ def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
             alike = jaccard(batch.column(2), batch.column(3)) >= similarity
             yield batch.select([0, 1]).filter(pa.array(alike))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = (docs.select(text_key().alias("key"), "text").join(needed, "key", "left_semi")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidates")
+    texts = (docs.select(text_key().alias("key"), "text").join(sent_if_small(needed), "key", "left_semi")
              .groupBy("key").agg(F.first("text").alias("text")))
     texts = stored(texts, "candidate-texts")
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -181,7 +181,7 @@ def without_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     marked = stored(marked.where("NOT stays OR times > 1"), "copies")
 
     names, row = docs.columns, docs.withColumn("__key", text_key())
-    marked = marked.withColumnsRenamed({"key": "__other", "doc_id": "__id"})
+    marked = sent_if_small(marked.withColumnsRenamed({"key": "__other", "doc_id": "__id"}))
     same = (F.col("__key") == F.col("__other")) & F.col("doc_id").eqNullSafe(F.col("__id"))
     kept = row.join(marked, same, "left_anti")
     repeated = marked.where("stays")

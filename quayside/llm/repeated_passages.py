@@ -19,6 +19,7 @@ result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -31,6 +32,8 @@ from .tables import stored, text_key
 from .textblocks import Block, blocks
 
 LENGTH, ANCHOR = 50, 16
+#: The anchors are dealt into so many parts, done one after the other to need less disk at once.
+PASSES = 3
 _BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a repeat around it can reach
 _WIDTH = _BEFORE + LENGTH
 
@@ -89,21 +92,14 @@ def earliest_owner(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, owner
     return out
 
 
-def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every row with its text's key; for each key ``first`` (its least id) and ``spans`` to remove."""
-    workers_can_import(docs.sparkSession)
-    rows = docs.withColumn("__key", text_key())
-    texts = (rows.where("doc_id IS NOT NULL").groupBy("__key").agg(F.min("doc_id").alias("first"))
-             # Different texts under one id are told apart by a number.
-             .withColumn("twin", F.row_number().over(Window.partitionBy("first").orderBy("__key"))))
-    texts = stored(texts, "texts")
-    once = (rows.select("__key", "doc_id", "text").join(texts, "__key").where("doc_id = first")
-            .select("first", "twin", "text"))
-
+def _spans(once: DataFrame, part: int) -> DataFrame:
+    """``first, twin, start, end`` for repeats around the anchors of one part."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, _, block in blocks(batch.column(2)):
                 place, value = anchors(block)
+                mine = value % np.uint64(PASSES) == part
+                place, value = place[mine], value[mine]
                 text = np.searchsorted(block.offsets, place, side="right") - 1
                 take = pa.array(at + text)
                 yield pa.RecordBatch.from_arrays(
@@ -148,9 +144,23 @@ def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             [pa.array(first[some]), pa.array(table["twin"].to_numpy()[some]), pa.array(start), pa.array(end)],
             ["first", "twin", "start", "end"])
 
-    spans = around.mapInArrow(compare, "first bigint, twin int, start bigint, end bigint")
+    return around.mapInArrow(compare, "first bigint, twin int, start bigint, end bigint")
+
+
+def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row with its text's key; for each key ``first`` (its least id) and ``spans`` to remove."""
+    workers_can_import(docs.sparkSession)
+    rows = docs.withColumn("__key", text_key())
+    texts = (rows.where("doc_id IS NOT NULL").groupBy("__key").agg(F.min("doc_id").alias("first"))
+             # Different texts under one id are told apart by a number.
+             .withColumn("twin", F.row_number().over(Window.partitionBy("first").orderBy("__key"))))
+    texts = stored(texts, "texts")
+    once = (rows.select("__key", "doc_id", "text").join(texts, "__key").where("doc_id = first")
+            .select("first", "twin", "text"))
+
+    spans = reduce(DataFrame.union, [stored(_spans(once, part), "spans") for part in range(PASSES)])
     spans = spans.groupBy("first", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return rows, texts.join(stored(spans, "spans"), ["first", "twin"], "left").select("__key", "first", "spans")
+    return rows, texts.join(spans, ["first", "twin"], "left").select("__key", "first", "spans")
 
 
 def _removed(size: int, copied: bool, spans: list[dict] | None) -> list[tuple[int, int]]:

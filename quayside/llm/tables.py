@@ -7,15 +7,31 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_dir
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
-    This cuts the lineage: a lost executor costs a read, not the work behind the table.
+    This cuts the lineage: a lost executor costs a read, not the work behind the table.  The
+    shuffle files behind it serve nobody afterwards, so Spark may delete them at once.
+    """
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, name)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame, most_rows: int = 250_000) -> DataFrame:
+    """Marks a stored table of a few short columns for broadcast, if its rows are few enough.
+
+    Beyond that the join shuffles both sides.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return F.broadcast(df) if df.count() <= most_rows else df
 
 
 def text_key(column: str = "text") -> Column:

@@ -59,7 +59,7 @@ class TextEncoder:
 
     def _word(self, word: str) -> list[int]:
         if (ids := self.words.get(word)) is None:
-            if len(self.words) > 500_000:
+            if len(self.words) > 250_000:
                 self.words.clear()
             spelled = word if word.isascii() and word.isalnum() else "".join(map(self.letters.__getitem__, word.encode()))
             ids = self.words[word] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
@@ -80,7 +80,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a string column; null counts as empty."""
-        for _, _, block in blocks(column, 1 << 22):
+        for _, _, block in blocks(column):
             data = block.data
             cut = np.zeros(len(data) + 1, bool)
             cut[:-2] = (data[:-1] == 0x20) & ~_UNCUT[data[1:]] if len(data) else False
