@@ -54,10 +54,12 @@ def fullest(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Configura
     return found
 
 
-def solve_configurations(counts: dict[int, int], capacity: int, step: float = 0.25,
-                         pull: float = 1.0, rounds: int = 700) -> list[tuple[Configuration, float]]:
+def solve_configurations(counts: dict[int, int], capacity: int, pull: float = 1.0,
+                         rounds: int = 700) -> list[tuple[Configuration, float]]:
     """A fractional solution: configurations and how often to use each."""
     lengths = np.array(sorted(counts))
+    # A round covers at most this share of a length; few lengths leave rounds for small steps.
+    step = min(max(len(lengths) / (2 * rounds), 0.02), 0.25)
     wanted = np.array([counts[k] for k in lengths.tolist()], float)
     left, solution = wanted.copy(), []
     for _ in range(rounds):

@@ -148,7 +148,7 @@ def _spans(once: DataFrame, part: int) -> DataFrame:
 
 
 def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every row with its text's key; for each key ``first`` (its least id) and ``spans`` to remove."""
+    """Every row with its text's key; for each key ``__first`` (its least id) and ``__spans`` to remove."""
     workers_can_import(docs.sparkSession)
     rows = docs.withColumn("__key", text_key())
     texts = (rows.where("doc_id IS NOT NULL").groupBy("__key").agg(F.min("doc_id").alias("first"))
@@ -160,7 +160,8 @@ def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     spans = reduce(DataFrame.union, [stored(_spans(once, part), "spans") for part in range(PASSES)])
     spans = spans.groupBy("first", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return rows, texts.join(spans, ["first", "twin"], "left").select("__key", "first", "spans")
+    return rows, texts.join(spans, ["first", "twin"], "left").select(
+        "__key", F.col("first").alias("__first"), F.col("spans").alias("__spans"))
 
 
 def _removed(size: int, copied: bool, spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -200,8 +201,8 @@ def repeated_passage_digests(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (rows.select("__key", "doc_id", "text").join(repeats, "__key", "left")
-            .select("doc_id", "text", (F.col("doc_id") > F.col("first")).alias("copied"),
-                    F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"))
+            .select("doc_id", "text", (F.col("doc_id") > F.col("__first")).alias("copied"),
+                    F.when(F.col("doc_id").isNotNull(), F.col("__spans")).alias("spans"))
             .mapInArrow(digest, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
 
 
@@ -228,6 +229,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(list(columns.values()), names).filter(pa.array(stays, pa.bool_()))
 
     return (rows.join(repeats, "__key", "left")
-            .select(*(rows[c] for c in names), (rows["doc_id"] > F.col("first")).alias("__copied"),
-                    F.when(rows["doc_id"].isNotNull(), F.col("spans")).alias("__spans"))
+            .select(*names, (F.col("doc_id") > F.col("__first")).alias("__copied"),
+                    F.when(F.col("doc_id").isNotNull(), F.col("__spans")).alias("__spans"))
             .mapInArrow(shorten, docs.schema))
