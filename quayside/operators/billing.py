@@ -254,13 +254,13 @@ LAST_DAY = "Last Day of Month"
 
 
 def run_rule_valid(day_rule) -> "F.Column":
-    return (day_rule == "*") | (day_rule == LAST_DAY) | (day_rule.rlike("^[0-9]+$") & (day_rule.try_cast("long") != 0))
+    return (day_rule == "*") | (day_rule == LAST_DAY) | (day_rule.rlike(r"\A[0-9]+\z") & (day_rule.try_cast("long") != 0))
 
 
 def is_due(day_rule, local_date) -> "F.Column":
     """``'*'``; digits only, not 0, equal to the local day of month; or exactly
     ``'Last Day of Month'`` on the month's last day.  Anything else never fires."""
-    digits = day_rule.rlike("^[0-9]+$")
+    digits = day_rule.rlike(r"\A[0-9]+\z")
     n = day_rule.try_cast("long")
     return (
         (day_rule == "*")

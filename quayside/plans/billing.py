@@ -229,8 +229,9 @@ def due_bill_runs(spark: SparkSession, tables_dir: str, first_day: str = "2025-0
     defs = _tables(spark, tables_dir)["bill_run_definitions"]
     bad = B.invalid_run_days(defs)
     if not bad.isEmpty():
-        log.warning("bill-run definitions with an invalid execute_on_day: %s",
-                    [tuple(r) for r in bad.limit(100).collect()])
+        where = scratch_dir(spark, "invalid-run-days")
+        bad.write.parquet(where)
+        log.warning("bill-run definitions with an invalid execute_on_day written to %s", where)
     return B.due_bill_runs(defs, first_day, last_day)
 
 

@@ -36,8 +36,13 @@ def _quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> None:
 # ------------------------------------------------------------- page readers
 
 def landed_page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed page a sync must reject, with the first reason that applies."""
-    return page_rejects(_pages(spark, tables_dir))
+    """Every landed page a sync must reject, with the first reason that applies.
+
+    The rejected pages are also written to a quarantine table.
+    """
+    rejects = page_rejects(_pages(spark, tables_dir))
+    _quarantine(spark, rejects, "landed-page-rejects")
+    return rejects
 
 
 def numbered_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,11 @@ _XML_PROBE_SCHEMA = "_probe string, _corrupt_record string"
 
 
 def is_json(body: Column) -> Column:
-    """True when the body is well-formed JSON (object, array or scalar)."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the body is one well-formed JSON document (object, array or scalar).
+
+    As the only element of an array it must leave nothing behind it; repeated keys are allowed.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_xml(body: Column) -> Column:

@@ -26,6 +26,25 @@ def test_quoted_newlines_separators_and_quotes(spark):
                    ("u/a.psv", 3, "3", "'", "c")]
 
 
+def test_stray_quotes_wide_files_and_empty_fields(spark):
+    wide = "|".join(f"c{i}" for i in range(90))
+    files = _files(spark, [("a", 'id|size|note\n1|5" pipe\n|"open\n3||"a""b"|""\n"x"y|z|\n'), ("b", f"{wide}\n{wide}\n")])
+    got = {(r.path, r.record_no): r.fields for r in delimited_records(files, "|").collect()}
+    assert got == {("a", 1): ["1", '5" pipe'], ("a", 2): [None, '"open'], ("a", 3): ["3", None, 'a"b', ""],
+                   ("a", 4): ['"x"y', "z", None], ("b", 1): wide.split("|")}
+    plain = delimited_records(_files(spark, [("p", 'a\tb\n"x\t\\N\r\ny"\t"2"\n')]), "\t", null_value="\\N", quotes=False)
+    assert [r.fields for r in plain.orderBy("record_no").collect()] == [['"x', None], ['y"', '"2"']]
+
+
+def test_json_documents_are_told_from_garbled_ones(spark):
+    from quayside.sources.pages import is_json
+
+    bodies = {'{"a":1}': True, '{"a":1,"a":2}': True, "[1]": True, '{"a":1} xyz': False, '{"a":': False, "": False,
+              "{} , {}": False}
+    rows = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
+    assert {r[0]: r[1] for r in rows.select("body", is_json(F.col("body"))).collect()} == {**bodies, None: False}
+
+
 def test_latest_file_rows_equals_file_by_file_application(spark):
     rows = [("p1", dt.datetime(2024, 1, 1), 1, "a"), ("p1", dt.datetime(2024, 1, 1), 1, "a2"),
             ("p1", dt.datetime(2024, 1, 1), 2, "b"), ("p2", dt.datetime(2024, 2, 1), 1, "c"),

@@ -32,7 +32,7 @@ def test_record_payloads_follow_rules(spark, sf01):
     out = publish.crm_record_upsert(spark, sf01)
     src = spark.read.parquet(f"{sf01}/crm_outbox.parquet")
     assert out.count() == src.count()
-    for r in out.limit(200).collect():
+    for r in out.collect():
         p = json.loads(r.payload)
         assert "external_id__c" not in p
         assert "balance__c" not in p or p["balance__c"] is not None
