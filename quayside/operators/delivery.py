@@ -151,19 +151,26 @@ def action_key(op: str = "op", obj: str = "object", ident: str = "id", payload:
                               F.coalesce(F.col(payload), F.lit(""))), 256)
 
 
-def keyed_mutations(actions: DataFrame, applier_factory: Callable, applied: DataFrame | None = None) -> DataFrame:
+def keyed_mutations(actions: DataFrame, applier_factory: Callable, applied: DataFrame | None = None,
+                    group: str | None = None, order: str | None = None) -> DataFrame:
     """Apply each distinct action once: ``apply(op, object, id, payload)`` raises on failure.
 
     Actions whose idempotency key already succeeded in ``applied`` (a previous outcome
-    table) are skipped, so a rerun repeats nothing.  A failure is recorded and the
-    others continue.  Returns ``(action_key, op, object, id, payload, status, error)``.
+    table) are skipped, so a rerun repeats nothing.  Actions may bring their own
+    ``action_key``.  Those of one ``group`` are applied one after the other by ``order``.
+    A failure is recorded and the others continue.  Returns ``(action_key, op, object, id, payload, status, error)``.
     """
     workers_can_import(actions.sparkSession)
-    todo = actions.select("op", "object", "id", "payload").distinct().withColumn("action_key", action_key())
+    if "action_key" not in actions.columns:
+        actions = actions.withColumn("action_key", action_key())
+    todo = actions.dropDuplicates(["action_key"])
     if applied is not None:
         done = applied.where(F.col("status") == "ok").select("action_key")
         todo = todo.join(done, "action_key", "left_anti")
 
+    if group and order:
+        todo = todo.repartition(group).sortWithinPartitions(group, order)
+
     out_schema = "action_key string, op string, object string, id bigint, payload string, status string, error string"
     schema = _arrow(out_schema)
 

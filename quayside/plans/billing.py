@@ -89,12 +89,17 @@ def _settle(t):
 def credit_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit walked over each delinquent account's open invoices; accounts with
     negative opening credit are written to a report folder and left out."""
-    settled, rejected = _settle(_tables(spark, tables_dir))
-    _report_negative_credit(spark, rejected)
+    t = _tables(spark, tables_dir)
+    settled, _ = _settle(t)
+    _report_negative_credit(spark, t)
     return settled.select(*B.SETTLEMENT_COLUMNS)
 
 
-def _report_negative_credit(spark: SparkSession, rejected: DataFrame) -> None:
+def _report_negative_credit(spark: SparkSession, t) -> None:
+    """Writes all delinquent accounts with negative opening credit, with or without open invoices."""
+    rejected = (t["billing_accounts"].where("credit_balance < 0")
+                .join(_delinquent(t).select(F.col("account").alias("id")), "id", "left_semi")
+                .select(F.col("id").alias("account_id"), "credit_balance"))
     if rejected.isEmpty():
         return
     where = scratch_dir(spark, "negative-credit-accounts")
@@ -164,8 +169,8 @@ FROM agg a LEFT JOIN (SELECT account_id, sum(amount) AS t FROM w GROUP BY accoun
 def cancellation_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered cancellation, settlement, write-off and closure actions per account."""
     t = _tables(spark, tables_dir)
-    settled, rejected = _settle(t)
-    _report_negative_credit(spark, rejected)
+    settled, _ = _settle(t)
+    _report_negative_credit(spark, t)
     return B.cancellation_actions(_delinquent(t), t["billing_accounts"], settled)
 
 
@@ -304,25 +309,27 @@ def delinquent_cancellation(spark: SparkSession, tables_dir: str, applier_factor
     """Cancel delinquent small-business customers as one ordered action list.
 
     The actions of :func:`cancellation_actions` are written once, then applied as keyed
-    mutations: each carries an idempotency key, and actions already applied in
+    mutations, in order within an account: each carries a key of account, action and target, and actions already applied in
     ``outcomes_dir`` (a previous run's outcome table) are not repeated.  Accounts with
     negative opening credit are reported and left out.  Returns the action list.
     """
     from quayside.operators.delivery import keyed_mutations
 
     t = _tables(spark, tables_dir)
-    settled, rejected = _settle(t)
-    _report_negative_credit(spark, rejected)
+    settled, _ = _settle(t)
+    _report_negative_credit(spark, t)
     actions = B.cancellation_actions(_delinquent(t), t["billing_accounts"], settled)
     where = scratch_dir(spark, "cancellation-actions")
     actions.write.parquet(where)
     actions = spark.read.parquet(where)
     as_mutations = actions.select(
-        F.col("action").alias("op"), F.lit("account").alias("object"), F.col("seq").alias("id"),
-        F.to_json(F.struct(*B.ACTION_COLUMNS)).alias("payload"),
+        F.col("action").alias("op"), F.lit("account").alias("object"), F.lit(None).cast("long").alias("id"),
+        F.to_json(F.struct(*[c for c in B.ACTION_COLUMNS if c != "seq"])).alias("payload"), "account_id", "seq",
+        # A new invoice renumbers later actions, but doesn't make them new.
+        F.sha2(F.to_json(F.struct("account_id", "action", "target_id", "type")), 256).alias("action_key"),
     )
     outcomes = VersionedTable(spark, outcomes_dir or scratch_dir(spark, "cancellation-outcomes"))
     previous = outcomes.read()
-    applied = keyed_mutations(as_mutations, applier_factory, previous)
+    applied = keyed_mutations(as_mutations, applier_factory, previous, "account_id", "seq")
     outcomes.commit(applied if previous is None else previous.unionByName(applied))
     return actions

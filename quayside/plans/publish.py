@@ -298,7 +298,7 @@ FROM crm_outbox
 """
 
 
-def crm_record_upsert(spark: SparkSession, tables_dir: str, sender_factory=None) -> DataFrame:
+def crm_record_upsert(spark: SparkSession, tables_dir: str, sender_factory=crm_record_checker) -> DataFrame:
     """Outbox rows as sparse CRM contact payloads, delivered one at a time by external id.
 
     Protected: ``balance__c``; lookup ``nation__r`` nests under ``code__c``.  The
@@ -317,7 +317,7 @@ def crm_record_upsert(spark: SparkSession, tables_dir: str, sender_factory=None)
     return payloads
 
 
-def crm_bulk_upsert(spark: SparkSession, tables_dir: str, sender_factory=None) -> DataFrame:
+def crm_bulk_upsert(spark: SparkSession, tables_dir: str, sender_factory=crm_batch_checker) -> DataFrame:
     """The same payloads with the external id kept in the body, delivered in batches of
     5,000 with per-record fallback."""
     ob = _outbox(spark, tables_dir).select("external_id__c", "name", "email", "balance__c", "seen_at__c",

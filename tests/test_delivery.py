@@ -3,6 +3,8 @@ partitioning."""
 
 import json
 
+from pyspark.sql import functions as F
+
 from quayside.operators import delivery as D
 
 
@@ -94,6 +96,29 @@ def test_keyed_mutations_apply_once(spark):
     assert [r.id for r in second] == [3]
 
 
+def test_mutations_of_a_group_keep_their_order_and_keys(spark):
+    rows = [(f"op{n}", "account", None, f"{a}/{n}", f"a{a}", n, f"{a}-{n}") for a in range(5) for n in (3, 1, 2, 0)]
+    actions = spark.createDataFrame(rows, "op string, object string, id long, payload string, account_id string, "
+                                          "seq long, action_key string")
+
+    def applier():
+        seen = {}
+
+        def apply(op, obj, ident, payload):
+            account, number = payload.split("/")
+            if seen.get(account, -1) >= int(number):
+                raise RuntimeError("out of order")
+            seen[account] = int(number)
+        return apply
+
+    done = D.keyed_mutations(actions, applier, None, "account_id", "seq")
+    outcomes = spark.createDataFrame(done.collect(), done.schema)
+    assert {r.status for r in outcomes.collect()} == {"ok"} and outcomes.count() == 20
+    # The same action with another amount has been applied already.
+    changed = actions.withColumn("payload", F.concat("payload", F.lit("9")))
+    assert D.keyed_mutations(changed, applier, outcomes, "account_id", "seq").count() == 0
+
+
 def test_batch_function_keeps_nan_and_null_apart(spark):
     df = spark.createDataFrame([("a", float("nan")), ("b", None), ("c", 2.0)], "k string, s double")
 
