@@ -18,7 +18,7 @@ class ChunkIds:
     ``most`` bounds the slices remembered (about 200 bytes each); a full memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 300_000):
         self.encode, self.most = encode, most
         self._forget()
 

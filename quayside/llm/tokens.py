@@ -59,7 +59,7 @@ class TextEncoder:
 
     def _word(self, word: str) -> list[int]:
         if (ids := self.words.get(word)) is None:
-            if len(self.words) > 250_000:
+            if len(self.words) > 150_000:
                 self.words.clear()
             spelled = word if word.isascii() and word.isalnum() else "".join(map(self.letters.__getitem__, word.encode()))
             ids = self.words[word] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
@@ -97,11 +97,6 @@ class TextEncoder:
                 yield ids[a:b]
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def encoder(path: str) -> TextEncoder:
-    """This process's encoder for a tokenizer file."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    """An encoder for one task: a reused Python worker would hold its words in memory for good."""
+    return TextEncoder(path)
