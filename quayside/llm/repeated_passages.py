@@ -2,13 +2,15 @@
 
 Two texts that share ``LENGTH`` bytes also share the smallest-hashed 16 bytes in them, their
 anchor.  Anchors that only one text holds can't lie in a repeat; around each of the others
-the text is cut out, so that all repeats of a passage meet in one task.
+the text is cut out.  Equal cut-outs are one from there on, with the least id that holds them,
+so a passage in a third of all documents is a few rows when it is compared.
 
-There the cut-outs' suffix order is built column by column: each round puts one more symbol
-in front of every suffix, from the last column to the first, and updates order and common
-prefix lengths from those of the column behind it (the construction of a collection's
-Burrows-Wheeler transform).  Only the last column's arrays are needed, so they stay in memory
-instead of files.  Neighbours whose common prefix has ``LENGTH`` bytes hold the same string.
+The cut-outs of an anchor meet in one task, where their suffix order is built column by column:
+each round puts one more symbol in front of every suffix, from the last column to the first, and
+updates order and common prefix lengths from those of the column behind it (the construction of
+a collection's Burrows-Wheeler transform).  Only the last column's arrays are needed, so they
+stay in memory instead of files.  Neighbours whose common prefix has ``LENGTH`` bytes hold the
+same string.
 
 Texts count as UTF-8 bytes, null as empty.  A row without id is left alone and removes
 nothing; rows with equal ids don't remove from each other.  An exact copy of an earlier
@@ -19,7 +21,6 @@ result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -28,12 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import workers_can_import
-from .tables import stored, text_key
-from .textblocks import Block, blocks
+from .tables import sent_if_small, stored, text_key
+from .textblocks import mix, ranges, utf8
 
 LENGTH, ANCHOR = 50, 16
-#: The anchors are dealt into so many parts, done one after the other to need less disk at once.
-PASSES = 3
+#: Cut-outs that are put in order together; all those of one anchor always are.
+_TOGETHER = 50_000
 _BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a repeat around it can reach
 _WIDTH = _BEFORE + LENGTH
 
@@ -46,20 +47,39 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:len(x) - (width - done)], x[width - done:]) if done < width else x
 
 
-def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Where the anchors of all runs of ``LENGTH`` bytes begin, and their hashes."""
-    n = len(block.data)
-    if n < LENGTH:
+def _rank(data: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the ``ANCHOR`` bytes from each position on, never 0."""
+    x = data.astype(np.uint32)
+    for width in (1, 2, 4, 8):
+        x = x[:-width] * np.uint32(0x9E3779B1) + x[width:]
+        x ^= x >> np.uint32(15)
+    return x * np.uint32(0x85EBCA77) | np.uint32(1)
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the anchors of all runs of ``LENGTH`` bytes begin, and their 64-bit hashes."""
+    if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    start = np.arange(n - ANCHOR + 1)
-    value = block.hashes(start, start + ANCHOR)
-    width = LENGTH - ANCHOR + 1
-    least = _slide(value, width, np.minimum)
-    text_end = np.repeat(block.offsets[1:], np.diff(block.offsets))[:len(least)]
-    least[np.arange(len(least)) + LENGTH > text_end] = 0
-    none = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero((_slide(np.concatenate((none, least, none)), width, np.maximum) == value) & (value > 0))
-    return chosen, value[chosen]
+    rank, width = _rank(data), LENGTH - ANCHOR + 1
+    least = _slide(rank, width, np.minimum)
+    for end in offsets[1:].tolist():  # runs that would reach over a text's end
+        least[max(0, end - LENGTH + 1):end] = 0
+    none = np.zeros(width - 1, np.uint32)
+    chosen = np.flatnonzero(_slide(np.concatenate((none, least, none)), width, np.maximum) == rank)
+    halves = np.lib.stride_tricks.sliding_window_view(data, ANCHOR)[chosen].view(np.uint64)
+    return chosen, mix(mix(halves[:, 0]) + halves[:, 1])
+
+
+def _least_between(x: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The least of each ``x[start:end]``, from the least of all runs of 1, 2, 4, ... neighbours."""
+    level = np.frexp(end - start)[1] - 1
+    runs = [x]
+    for k in range(int(level.max(initial=0))):
+        longer = runs[-1].copy()
+        np.minimum(longer[:-(1 << k)], runs[-1][1 << k:], out=longer[:-(1 << k)])
+        runs.append(longer)
+    table = np.stack(runs)
+    return np.minimum(table[level, start], table[level, end - (1 << level)])
 
 
 def earliest_owner(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -68,49 +88,51 @@ def earliest_owner(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, owner
     ``symbols`` has a row for each string, which is real from column ``low`` to ``high``.
     """
     count, width = symbols.shape
-    out = np.full((count, width - LENGTH + 1), np.iinfo(np.int64).max)
-    order, common = np.arange(count), np.zeros(count, np.int64)
-    if count:
-        common[1:] = width  # empty suffixes: all alike
+    none = np.iinfo(np.int64).max
+    out = np.full((width - LENGTH + 1, count), none)
+    columns = np.ascontiguousarray(symbols.T)
+    order, common = np.arange(count), np.full(count, width, np.uint8)  # empty suffixes: all alike
+    common[:1] = 0
     for column in range(width - 1, -1, -1):
-        symbol = symbols[order, column]
+        symbol = columns[column][order]
         moved = np.argsort(symbol, kind="stable")
-        longer = np.zeros(count, np.int64)
-        first = np.flatnonzero(np.append(True, np.diff(symbol[moved]) != 0))
-        for a, b in zip(first.tolist(), [*first[1:].tolist(), count]):
-            if b - a > 1:
-                # Two neighbours under one symbol share it and what all between them shared.
-                place = moved[a:b]
-                longer[a + 1:b] = 1 + np.minimum.reduceat(common[:place[-1] + 1], place[:-1] + 1)
-        order, common = order[moved], np.minimum(longer, width)
-        if column <= width - LENGTH:
+        symbol = symbol[moved]
+        # Two neighbours under one symbol share it and what all between them shared.
+        same = np.flatnonzero(symbol[1:] == symbol[:-1])
+        longer = np.zeros(count, np.uint8)
+        longer[same + 1] = np.minimum(_least_between(common, moved[same] + 1, moved[same + 1] + 1), width - 1) + 1
+        order, common = order[moved], longer
+        if column <= width - LENGTH and count:
             real = (low[order] <= column) & (column + LENGTH <= high[order])
-            own = np.where(real, owner[order], np.iinfo(np.int64).max)
             group = np.flatnonzero(common < LENGTH)
-            least = np.minimum.reduceat(own, group)
-            out[order, column] = np.repeat(least, np.diff(np.append(group, count)))
-    return out
+            least = np.minimum.reduceat(np.where(real, owner[order], none), group)
+            out[column, order] = np.where(real, np.repeat(least, np.diff(np.append(group, count))), none)
+    return out.T
 
 
-def _spans(once: DataFrame, part: int) -> DataFrame:
-    """``first, twin, start, end`` for repeats around the anchors of one part."""
+def _shared_anchors(once: DataFrame) -> DataFrame:
+    """``first, twin, anchor, place`` of the anchors that texts of different ids hold."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, _, block in blocks(batch.column(2)):
-                place, value = anchors(block)
-                mine = value % np.uint64(PASSES) == part
-                place, value = place[mine], value[mine]
-                text = np.searchsorted(block.offsets, place, side="right") - 1
+            data, offsets = utf8(batch.column(2))
+            for at, end in ranges(offsets, 1 << 18):
+                own = offsets[at:end + 1] - offsets[at]
+                place, value = anchors(data[offsets[at]:offsets[end]], own)
+                text = np.searchsorted(own, place, side="right") - 1
                 take = pa.array(at + text)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(take), batch.column(1).take(take), pa.array(value.view(np.int64)),
-                     pa.array((place - block.offsets[text]).astype(np.int32))], ["first", "twin", "anchor", "place"])
+                     pa.array((place - own[text]).astype(np.int32))], ["first", "twin", "anchor", "place"])
+
+    found = stored(once.mapInArrow(find, "first bigint, twin int, anchor bigint, place int"), "anchors")
+    shared = found.groupBy("anchor").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
+    return found.join(sent_if_small(stored(shared.select("anchor"), "shared")), "anchor", "left_semi")
+
 
-    found = once.mapInArrow(find, "first bigint, twin int, anchor bigint, place int")
-    owner, same = F.struct("first", "twin"), Window.partitionBy("anchor")
-    shared = found.select(
-        "*", (F.min(owner).over(same) != F.max(owner).over(same)).alias("shared")).where("shared")
-    places = shared.groupBy("first", "twin").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
+def _cut_outs(once: DataFrame) -> DataFrame:
+    """``first, twin, anchor, place, around``: the text around each shared anchor."""
+    places = _shared_anchors(once).groupBy("first", "twin").agg(
+        F.collect_set(F.struct("place", "anchor")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,28 +145,58 @@ def _spans(once: DataFrame, part: int) -> DataFrame:
                      pa.array(at, pa.int32()), pa.array([raw[max(0, p - _BEFORE):p + LENGTH] for p in at], pa.binary())],
                     ["first", "twin", "anchor", "place", "around"])
 
-    around = once.join(places, ["first", "twin"]).mapInArrow(
-        cut, "first bigint, twin int, anchor bigint, place int, around binary").repartition("anchor")
+    return once.join(places, ["first", "twin"]).mapInArrow(
+        cut, "first bigint, twin int, anchor bigint, place int, around binary")
+
+
+def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come in order of their first column, in tables that keep equal ones together."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(map(len, waiting)) >= _TOGETHER and len(batch):
+            # What follows the last anchor seen so far begins a new table.
+            new = int(np.searchsorted(batch.column(0).to_numpy(), waiting[-1].column(0)[-1].as_py(), side="right"))
+            if new < len(batch):
+                yield pa.Table.from_batches([*waiting, batch.slice(0, new)])
+                waiting, batch = [], batch.slice(new)
+        if len(batch):
+            waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _spans(once: DataFrame) -> DataFrame:
+    """``first, twin, start, end`` of the repeats in each text; they may overlap."""
+    cuts = stored(_cut_outs(once), "cut-outs").withColumn("low", F.greatest(F.lit(_BEFORE) - F.col("place"), F.lit(0)))
+    different = cuts.groupBy("anchor", "low", "around").agg(F.min("first").alias("least"), F.max("first").alias("most"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := [b for b in batches if len(b)]):
-            return
-        table = pa.Table.from_batches(parts)
-        first, place = table["first"].to_numpy(), table["place"].to_numpy().astype(np.int64)
-        raw = table["around"].to_pylist()
-        low = np.maximum(_BEFORE - place, 0)
-        symbols = np.frombuffer(b"".join((b"\0" * a + r).ljust(_WIDTH, b"\0") for a, r in zip(low.tolist(), raw)),
-                                np.uint8).reshape(-1, _WIDTH)
-        earlier = earliest_owner(symbols, low, low + np.array(list(map(len, raw))), first) < first[:, None]
-        some = np.flatnonzero(earlier.any(1))
-        # Runs that share an anchor overlap, so together they are one span.
-        start = place[some] - _BEFORE + earlier[some].argmax(1)
-        end = place[some] - _BEFORE + earlier.shape[1] - 1 - earlier[some, ::-1].argmax(1) + LENGTH
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(first[some]), pa.array(table["twin"].to_numpy()[some]), pa.array(start), pa.array(end)],
-            ["first", "twin", "start", "end"])
-
-    return around.mapInArrow(compare, "first bigint, twin int, start bigint, end bigint")
+        for table in _by_anchor(batches):
+            low, least, most = (table[name].to_numpy().astype(np.int64) for name in ("low", "least", "most"))
+            raw = table["around"].to_pylist()
+            symbols = np.frombuffer(b"".join((b"\0" * a + r).ljust(_WIDTH, b"\0") for a, r in zip(low.tolist(), raw)),
+                                    np.uint8).reshape(-1, _WIDTH)
+            found = earliest_owner(symbols, low, low + np.array(list(map(len, raw))), least)
+            # Neighbouring starts with one owner are one span; it is of use to later ids only.
+            edge = np.ones((len(found), found.shape[1] + 1), bool)
+            edge[:, 1:-1] = found[:, 1:] != found[:, :-1]
+            row, begin = np.nonzero(edge[:, :-1])
+            end = np.nonzero(edge[:, 1:])[1]
+            owner = found[row, begin]
+            useful = owner < most[row]
+            row = pa.array(row[useful])
+            yield pa.RecordBatch.from_arrays(
+                [table["anchor"].take(row).combine_chunks(), table["mark"].take(row).combine_chunks(),
+                 pa.array(owner[useful]), pa.array(begin[useful] - _BEFORE), pa.array(end[useful] - _BEFORE + LENGTH)],
+                ["anchor", "mark", "owner", "from", "to"])
+
+    mark = F.xxhash64("around", "low").alias("mark")
+    repeats = (different.select("anchor", mark, "low", "around", "least", "most")
+               .repartition("anchor").sortWithinPartitions("anchor")
+               .mapInArrow(compare, "anchor bigint, mark bigint, owner bigint, from bigint, to bigint"))
+    return (cuts.select("first", "twin", "place", "anchor", mark).join(stored(repeats, "repeats"), ["anchor", "mark"])
+            .where("owner < first")
+            .selectExpr("first", "twin", "place + from AS start", "place + to AS end"))
 
 
 def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -155,34 +207,34 @@ def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
              # Different texts under one id are told apart by a number.
              .withColumn("twin", F.row_number().over(Window.partitionBy("first").orderBy("__key"))))
     texts = stored(texts, "texts")
-    once = (rows.select("__key", "doc_id", "text").join(texts, "__key").where("doc_id = first")
-            .select("first", "twin", "text"))
+    once = (rows.select("__key", "doc_id", F.coalesce("text", F.lit("")).alias("text")).join(texts, "__key")
+            .where("doc_id = first").select("first", "twin", "text"))
 
-    spans = reduce(DataFrame.union, [stored(_spans(once, part), "spans") for part in range(PASSES)])
-    spans = spans.groupBy("first", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _spans(stored(once, "different-texts")).groupBy("first", "twin").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"))
     return rows, texts.join(spans, ["first", "twin"], "left").select(
         "__key", F.col("first").alias("__first"), F.col("spans").alias("__spans"))
 
 
-def _removed(size: int, copied: bool, spans: list[dict] | None) -> list[tuple[int, int]]:
-    """The maximal runs of bytes to remove."""
+def _removed(size: int, copied: bool, spans: pa.ListScalar) -> list[int]:
+    """Where the maximal runs of bytes to remove start and end, in turn."""
     if copied:
-        return [(0, size)] if size >= LENGTH else []
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
+        return [0, size] if size >= LENGTH else []
+    if not spans.is_valid or not len(spans.values):
+        return []
+    start, end = (spans.values.field(name).to_numpy() for name in ("start", "end"))
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    gap = np.flatnonzero(start[1:] > end[:-1])
+    return np.stack((start[np.append(0, gap + 1)], end[np.append(gap, len(end) - 1)]), 1).ravel().tolist()
 
 
-def _kept(text: str | None, copied: bool | None, spans: list[dict] | None) -> tuple[bytes, bytes, int]:
+def _kept(text: str | None, copied: bool | None, spans: pa.ListScalar) -> tuple[bytes, bytes, int]:
     """All bytes, the remaining bytes and the number of removed runs."""
     raw = (text or "").encode()
     removed = _removed(len(raw), bool(copied), spans)
-    edges = [0, *(x for span in removed for x in span), len(raw)]
-    return raw, b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), len(removed)
+    edges = [0, *removed, len(raw)]
+    return raw, b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])), len(removed) // 2
 
 
 def repeated_passage_digests(docs: DataFrame) -> DataFrame:
@@ -193,7 +245,7 @@ def repeated_passage_digests(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for text, copied, spans in zip(*batch.columns[1:]):
-                raw, kept, runs = _kept(text.as_py(), copied.as_py(), spans.as_py())
+                raw, kept, runs = _kept(text.as_py(), copied.as_py(), spans)
                 found.append((len(raw), len(raw) - len(kept), runs, sha256(kept).hexdigest()))
             columns = [pa.array(c) for c in zip(*found)] or [pa.array([], pa.int64())] * 3 + [pa.array([], pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
@@ -219,7 +271,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts, stays = [], []
             for own, copied, spans in zip(batch.column(text), *batch.columns[len(names):]):
-                raw, kept, runs = _kept(own.as_py(), copied.as_py(), spans.as_py())
+                raw, kept, runs = _kept(own.as_py(), copied.as_py(), spans)
                 texts.append(kept.decode(errors="ignore") if runs else own.as_py())
                 stays.append(not runs or bool(kept.split()))
             columns = dict(zip(names, batch.columns))
