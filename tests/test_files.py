@@ -71,3 +71,11 @@ def test_report_header_first_then_bodies_in_path_order(spark):
     ], "path string, body string")
     got = [(r.report_key, r.line_no, r.line) for r in assemble_reports(files).orderBy("line_no").collect()]
     assert got == [("r/k", 1, "h1|h2"), ("r/k", 2, "x"), ("r/k", 3, "a|b"), ("r/k", 4, "e|f"), ("r/k", 5, "c|d")]
+
+
+def test_report_holds_files_in_folders_below_its_key(spark):
+    files = spark.createDataFrame([
+        ("r/k_header_0", "h\n"), ("r/k/part", "a\n"), ("r/k_part", "b\n"), ("s/_header_1", "all\n"), ("s/x/y", "c\nd\n"),
+    ], "path string, body string")
+    got = [(r.report_key, r.line_no, r.line) for r in assemble_reports(files).orderBy("report_key", "line_no").collect()]
+    assert got == [("r/k", 1, "h"), ("r/k", 2, "a"), ("r/k", 3, "b"), ("s/", 1, "all"), ("s/", 2, "c"), ("s/", 3, "d")]
