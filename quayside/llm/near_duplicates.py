@@ -1,10 +1,10 @@
 """Near-duplicate texts by ProbMinHash sketches, banding and exact verification.
 
-A text is a weighted set of five-word shingles; repeated shingles weigh a little more.
-Each shingle arrives at random times of a Poisson process whose rate is its weight and
+A text is a set of five-word shingles; a repeated shingle counts once, as in the links.
+Each shingle arrives at random times of a Poisson process, at the same rate for all, and
 falls into a random register; a register keeps its first arrival.  Arrivals later than a
 text's slowest register can't change it, so its process ends early.  Two texts agree in a
-register with their probability Jaccard similarity.
+register with a probability that equals the Jaccard similarity of their sets.
 
 Registers are grouped into bands.  Texts that share a band are candidates: each is checked
 against one hub of the bucket, and those that aren't alike to the hub against the bucket's
@@ -36,20 +36,20 @@ _ELEMENT = np.uint64((1 << 54) - 1)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def _elements(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text: text, shingle, count."""
+def _elements(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each text: text, shingle."""
     value, text, _ = block.shingles(SHINGLE, short_texts=True)
     key = np.sort(by_text(text, value))
     new = np.ones(len(key), bool)
     new[1:] = key[1:] != key[:-1]
-    at = np.flatnonzero(new)
-    return (key[at] >> np.uint64(54)).astype(np.int64), key[at] & _ELEMENT, np.diff(np.append(at, len(key)))
+    key = key[new]
+    return (key >> np.uint64(54)).astype(np.int64), key & _ELEMENT
 
 
 def sketches(block: Block) -> np.ndarray:
     """For each text, the shingle that arrived first in each register (0 without words)."""
-    text, shingle, count = _elements(block)
-    weight, time = 1 + np.log(count), np.zeros(len(text))
+    text, shingle = _elements(block)
+    time = np.zeros(len(text))
     first = np.full(block.n * REGISTERS, np.inf)
     winner = np.zeros(block.n * REGISTERS, np.uint64)
     arrivals = 0
@@ -59,7 +59,7 @@ def sketches(block: Block) -> np.ndarray:
         number = np.arange(arrivals + 1, arrivals + many + 1, dtype=np.uint64) * _STEP
         arrivals += many
         draw = mix(shingle[:, None] + number)
-        wait = -np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / weight[:, None]
+        wait = -np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53)
         times = time[:, None] + np.cumsum(wait, 1)
         register = text[:, None] * REGISTERS + ((draw & np.uint64(2047)).astype(np.int64) * REGISTERS >> 11)
         np.minimum.at(first, register.ravel(), times.ravel())
@@ -67,7 +67,7 @@ def sketches(block: Block) -> np.ndarray:
         winner[register[won]] = np.broadcast_to(shingle[:, None], won.shape)[won]
         time = times[:, -1]
         early = time < first.reshape(-1, REGISTERS).max(1)[text]
-        text, shingle, weight, time = text[early], shingle[early], weight[early], time[early]
+        text, shingle, time = text[early], shingle[early], time[early]
     return winner.reshape(-1, REGISTERS)
 
 
@@ -100,7 +100,7 @@ def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
     for at, end in ranges(a_at + b_at):
         sets = [_elements(Block(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]))
                 for data, offsets in ((a, a_at), (b, b_at))]
-        keys = np.sort(np.concatenate([by_text(text, shingle << np.uint64(10)) for text, shingle, _ in sets]))
+        keys = np.sort(np.concatenate([by_text(text, shingle << np.uint64(10)) for text, shingle in sets]))
         shared = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(54)).astype(np.int64), minlength=end - at)
         total = np.bincount((keys >> np.uint64(54)).astype(np.int64), minlength=end - at)
         out.append(shared / np.maximum(total - shared, 1))

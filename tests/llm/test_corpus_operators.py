@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from quayside.llm import near_duplicates, nearest, packing, repeated_passages, token_files
+from quayside.llm.textblocks import blocks
 from quayside.session import scratch_dir
 
 SCHEMA = "doc_id bigint, text string, first string, key int"
@@ -54,6 +55,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[k] for k in range(len(texts))] == own
 
 
+@pytest.mark.parametrize("times", [1, 50])
+def test_sketches_agree_as_often_as_sets_are_alike(times):
+    draw = np.random.default_rng(4)
+    once, often = [], []
+    for _ in range(40):
+        lines = [" ".join(f"w{k}" for k in draw.integers(100_000, size=40)) + "\n" for _ in range(24)]
+        once.append("".join(lines[:22]))
+        often.append("".join(line * (times if k < 7 else 1) for k, line in enumerate(lines[2:])))
+    once, often = pa.array(once), pa.array(often)
+    alike = near_duplicates.jaccard(once, often)
+    left, right = (np.concatenate([near_duplicates.sketches(b) for *_, b in blocks(x)]) for x in (once, often))
+    assert 0.7 < alike.mean() < 0.85
+    assert abs((left == right).mean() - alike.mean()) < 0.03
+
+
 def test_one_row_of_each_class_stays(spark):
     text = " ".join(f"w{k}" for k in range(80))
     rows = [(5, text), (3, text), (3, text), (None, text), (8, "other words here"), (9, ""), (10, None)]
