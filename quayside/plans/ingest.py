@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions.cleaning import clean_values
@@ -14,7 +17,7 @@ from quayside.operators import contacts as C, crm as CRM, jsonapi as JA, meeting
 from quayside.operators import surveys as SV, webinars as W
 from quayside.operators.conform import conform_columns
 from quayside.operators.tables import VersionedTable, full_refresh, upsert_by_key
-from quayside.session import scratch_dir, use_utc
+from quayside.session import scratch_dir, use_utc, workers_can_import
 from quayside.sources.pages import page_rejects, select_pages
 from quayside.sources.tables import read_table
 
@@ -291,6 +294,18 @@ def contact_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 EXPORT_FORMATS = ("csv", "json", "ndjson")
 
 
+def _json_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of one JSON array of all records, a line for each; nothing without records."""
+    mark = "["
+    for batch in batches:
+        if batch.num_rows:
+            marks = pa.array([mark] + [","] * (batch.num_rows - 1), batch.column(0).type)
+            mark = ","
+            yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(marks, batch.column(0), "")], ["value"])
+    if mark == ",":
+        yield pa.RecordBatch.from_arrays([pa.array(["]"])], ["value"])
+
+
 def export_object(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write an exported object as CSV, one JSON array per part file, or NDJSON."""
     if fmt not in EXPORT_FORMATS:
@@ -301,10 +316,9 @@ def export_object(df: DataFrame, path: str, fmt: str = "csv") -> None:
     elif fmt == "ndjson":
         df.write.option("ignoreNullFields", "false").json(path)
     else:
+        workers_can_import(df.sparkSession)
         lines = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
-        arrays = lines.groupBy(F.spark_partition_id().alias("part")).agg(
-            F.concat(F.lit("["), F.concat_ws(",", F.collect_list("j")), F.lit("]")).alias("value"))
-        arrays.select("value").write.text(path)
+        lines.mapInArrow(_json_array, "value string").write.text(path)
 
 
 def crm_object_export(spark: SparkSession, tables_dir: str, obj: str = "Contact", fmt: str = "csv",

@@ -72,3 +72,10 @@ def test_page_jobs_shapes(spark, sf01):
     assert answers.where(F.col("id") != F.concat(
         F.col("response_id").cast("string"), F.col("survey_id").cast("string"), F.col("question_id").cast("string"),
         F.coalesce(F.col("option_id").cast("string"), F.lit("0")))).count() == 0
+
+
+def test_json_export_has_a_line_for_each_record(spark, tmp_path):
+    ingest.export_object(spark.range(0, 50, 1, 2).selectExpr("id", "CAST(null AS string) AS note"), f"{tmp_path}/x", "json")
+    parts = [p.read_text() for p in sorted((tmp_path / "x").glob("part-*"))]
+    assert [json.loads(p) for p in parts] == [[{"id": k, "note": None} for k in range(a, a + 25)] for a in (0, 25)]
+    assert all(line.count("{") <= 1 for p in parts for line in p.splitlines())
