@@ -12,6 +12,9 @@ a collection's Burrows-Wheeler transform).  Only the last column's arrays are ne
 stay in memory instead of files.  Neighbours whose common prefix has ``LENGTH`` bytes hold the
 same string.
 
+A frequent phrase in ever new surroundings has too many cut-outs for one task.  Theirs are taken
+apart into all runs of ``LENGTH`` bytes, which are grouped over all tasks.
+
 Texts count as UTF-8 bytes, null as empty.  A row without id is left alone and removes
 nothing; rows with equal ids don't remove from each other.  An exact copy of an earlier
 document goes completely if it has at least ``LENGTH`` bytes.  An empty table gives an empty
@@ -33,7 +36,7 @@ from .tables import sent_if_small, stored, text_key
 from .textblocks import mix, ranges, utf8
 
 LENGTH, ANCHOR = 50, 16
-#: Cut-outs that are put in order together; all those of one anchor always are.
+#: Cut-outs that are put in order together.  Anchors that have more are compared run by run.
 _TOGETHER = 50_000
 _BEFORE = LENGTH - ANCHOR  # bytes before an anchor that a repeat around it can reach
 _WIDTH = _BEFORE + LENGTH
@@ -165,6 +168,31 @@ def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _repeated_runs(different: DataFrame) -> DataFrame:
+    """``anchor, mark, owner, from, to`` of the runs of ``LENGTH`` bytes that an earlier text holds.
+
+    Neighbouring runs with one owner are one span.
+    """
+    starts = F.sequence(F.lit(0), F.length("around") - LENGTH)
+    runs = (different.where(F.length("around") >= LENGTH).withColumn("at", F.explode(starts))
+            .withColumn("run", F.substring("around", F.col("at") + 1, F.lit(LENGTH))))
+    earliest = runs.groupBy("run").agg(F.min("least").alias("owner"), F.max("most").alias("last")).where("owner < last")
+    start = (F.col("low") + F.col("at") - _BEFORE).cast("long")
+    place = F.row_number().over(Window.partitionBy("anchor", "mark", "owner").orderBy("from"))
+    return (runs.join(earliest, "run").where("owner < most").select("anchor", "mark", "owner", start.alias("from"))
+            .withColumn("span", F.col("from") - place).groupBy("anchor", "mark", "owner", "span")
+            .agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to")).drop("span"))
+
+
+def _few_and_many(cuts: DataFrame, different: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``different`` of the anchors with at most ``_TOGETHER`` cut-outs, and of the others if there are any."""
+    many = stored(cuts.groupBy("anchor").count().where(F.col("count") > _TOGETHER).select("anchor"), "frequent")
+    if many.isEmpty():
+        return different, None
+    many = sent_if_small(many)
+    return different.join(many, "anchor", "left_anti"), different.join(many, "anchor", "left_semi")
+
+
 def _spans(once: DataFrame) -> DataFrame:
     """``first, twin, start, end`` of the repeats in each text; they may overlap."""
     cuts = stored(_cut_outs(once), "cut-outs").withColumn("low", F.greatest(F.lit(_BEFORE) - F.col("place"), F.lit(0)))
@@ -191,9 +219,11 @@ def _spans(once: DataFrame) -> DataFrame:
                 ["anchor", "mark", "owner", "from", "to"])
 
     mark = F.xxhash64("around", "low").alias("mark")
-    repeats = (different.select("anchor", mark, "low", "around", "least", "most")
-               .repartition("anchor").sortWithinPartitions("anchor")
+    few, many = _few_and_many(cuts, different.select("anchor", mark, "low", "around", "least", "most"))
+    repeats = (few.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(compare, "anchor bigint, mark bigint, owner bigint, from bigint, to bigint"))
+    if many is not None:
+        repeats = repeats.union(_repeated_runs(many))
     return (cuts.select("first", "twin", "place", "anchor", mark).join(stored(repeats, "repeats"), ["anchor", "mark"])
             .where("owner < first")
             .selectExpr("first", "twin", "place + from AS start", "place + to AS end"))

@@ -79,7 +79,17 @@ def test_one_row_of_each_class_stays(spark):
     assert near_duplicates.without_duplicates(frame(spark, [])).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("together", [50_000, 3])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, together):
+    split, largest = repeated_passages._few_and_many, []
+
+    def watched(*tables):
+        few, many = split(*tables)
+        largest.append(few.groupBy("anchor").count().agg({"count": "max"}).first()[0] or 0)
+        return few, many
+
+    monkeypatch.setattr(repeated_passages, "_TOGETHER", together)
+    monkeypatch.setattr(repeated_passages, "_few_and_many", watched)
     draw = np.random.default_rng(2)
     words = ["ab", "the", "of", "ñé", "word", "x\n", "q"]
     passages = [" ".join(draw.choice(words, 40)) for _ in range(5)]
@@ -102,6 +112,7 @@ def test_repeated_passages_equal_brute_force(spark):
         want.append((doc, len(raw), len(gone), sum(k - 1 not in gone for k in gone)))
     got = repeated_passages.repeated_passage_digests(frame(spark, rows)).drop("kept_sha256").collect()
     assert Counter(map(tuple, got)) == Counter(want)
+    assert max(largest) <= together
     assert repeated_passages.without_repeats(frame(spark, rows)).columns == ["doc_id", "text", "first", "key"]
 
 
