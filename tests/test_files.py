@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quayside.plans.files import assemble_reports, latest_file_rows
+from quayside.plans.files import assemble_reports, latest_file_rows, unload, unloaded_report
 from quayside.sources.files import delimited_records, field_by_name
 
 FILES = "file_id long, bucket string, path string, body string, size_bytes long, modified_at timestamp_ntz"
@@ -79,3 +79,17 @@ def test_report_holds_files_in_folders_below_its_key(spark):
     ], "path string, body string")
     got = [(r.report_key, r.line_no, r.line) for r in assemble_reports(files).orderBy("report_key", "line_no").collect()]
     assert got == [("r/k", 1, "h"), ("r/k", 2, "a"), ("r/k", 3, "b"), ("s/", 1, "all"), ("s/", 2, "c"), ("s/", 3, "d")]
+
+
+def test_unloaded_files_are_numbered_across_splits(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id", "repeat('x', 20) AS name")
+    written = unload(rows, f"{tmp_path}/r", headers=["id", "name"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        report = unloaded_report(spark, written)
+        assert report.select("report_key").distinct().count() == 1
+        got = [(r.line_no, r.line, r.is_header) for r in report.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(1, "id|name", True)] + [(k + 2, f"{k}|{'x' * 20}", False) for k in range(3000)]
