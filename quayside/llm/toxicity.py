@@ -157,7 +157,7 @@ def _best_windows(p: Parameters, reading: Reading) -> tuple[np.ndarray, np.ndarr
     return logits, order[np.append(np.diff(reading.text[order]) > 0, True)] if len(order) else order
 
 
-def train_network(texts: pa.Array, toxic: np.ndarray, rounds: int = 9, batch: int = 256, rate: float = 0.01,
+def train_network(texts: pa.Array, toxic: np.ndarray, rounds: int = 14, batch: int = 256, rate: float = 0.01,
                   seed: int = 5) -> Parameters | None:
     """Fit by Adam steps; None if the labels aren't of both kinds."""
     if len(toxic) == 0 or toxic.min() == toxic.max():
