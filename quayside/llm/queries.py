@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_pairs import round_trip_digests
+from .language_model import text_scores
 from .main_text import extract_main_text
 from .near_duplicates import duplicate_classes
 from .nearest import nearest, whole_numbers
 from .packing import pack_documents
 from .personal_data import KINDS, personal_data
+from .prefix_trie import prefix_trie, turn_lists
 from .quality import fit_quality, quality_verdicts
 from .repeated_passages import repeated_passage_digests
+from .resampling import resampled
 from .token_files import token_file_checksums
 from .toxicity import fit_toxicity, toxicity_scores
 
@@ -54,9 +57,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_verdicts(docs, fit_quality(docs, _table(spark, tables_dir, "labels")))
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """A fixed fifth of the ids, whose labels no model learns from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+def held_out(doc_id: str = "doc_id", fifth: int = 0) -> Column:
+    """A fixed fifth of the ids, from which no model learns."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == fifth
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +103,38 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the tokens of all documents as training files and checks every document in them."""
     return token_file_checksums(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def branched(lists: DataFrame) -> DataFrame:
+    """Conversations that begin with the first turns of the first conversation of their five.
+
+    The number of turns taken over, 0 to 8, follows from the conversation's id.
+    """
+    own = lists.withColumn("base", F.col("conv_id") - F.pmod("conv_id", F.lit(5))).withColumn(
+        "taken", (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9).cast("int"))
+    bases = lists.where("pmod(conv_id, 5) = 0").select(
+        F.col("conv_id").alias("base"), *[F.slice(c, 1, 8).alias(f"base_{c}") for c in ("digests", "sizes")])
+
+    def turns(column: str) -> Column:
+        opening = F.coalesce(F.slice(f"base_{column}", F.lit(1), F.col("taken")), F.slice(column, 1, 0))
+        return F.concat(opening, F.slice(column, F.col("taken") + 1, F.size(column))).alias(column)
+
+    return own.join(bases, "base", "left").select("conv_id", turns("digests"), turns("sizes"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, after they branch off from shared openings."""
+    return prefix_trie(branched(turn_lists(_table(spark, tables_dir, "conversations"))))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    drawn = resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is, learned from the texts of four fifths of the ids."""
+    docs, unseen = _table(spark, tables_dir, "documents"), held_out(fifth=1)
+    scores = text_scores(docs, docs.where(~unseen))
+    return scores.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
