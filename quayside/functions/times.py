@@ -23,10 +23,6 @@ def wall_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts.cast("timestamp_ntz"))
 
 
-def instant_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def epoch_millis(c: Column, dtype) -> Column:
     """Timestamp → whole milliseconds (wall clock as UTC); date → ms at UTC midnight."""
     if isinstance(dtype, DateType):
@@ -80,6 +76,12 @@ def parse_accepted_instant(text: Column) -> Column:
     )
 
 
+def parse_offset_instant(text: Column) -> Column:
+    """ISO date-time text with an offset or ``Z`` as an instant; any other text gives null."""
+    with_colon = F.regexp_replace(text, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(text.rlike(_OFFSET_FORM), with_colon.try_cast("timestamp"))
+
+
 def normalize_timestamp(text: Column) -> Column:
     """Accepted time text → UTC ``yyyy-MM-dd HH:mm:ss``; anything else → null."""
     return utc_text(parse_accepted_instant(text))
@@ -93,10 +95,8 @@ def wall_clock_text(text: Column) -> Column:
 
 
 def seconds_text(micros: Column) -> Column:
-    """Epoch microseconds as a decimal numeral of seconds, e.g. ``631152000.0``."""
-    s = (micros.cast("decimal(22,0)") / F.lit(1_000_000)).cast("decimal(22,6)").cast("string")
-    s = F.regexp_replace(s, r"0+$", "")
-    return F.regexp_replace(s, r"\.$", ".0")
+    """Epoch microseconds as seconds with one fractional digit, e.g. ``631152000.0``; the rest is cut."""
+    return (floor_div(micros, 100_000).cast("decimal(20,0)") / F.lit(10)).cast("decimal(20,1)").cast("string")
 
 
 def columns_to(df: DataFrame, fn, types=(TimestampType, TimestampNTZType, DateType), columns=None) -> DataFrame:

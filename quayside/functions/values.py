@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, StringType
 
 
 def strip_newlines(c: Column) -> Column:
@@ -24,13 +24,6 @@ def strip_newlines_all(df: DataFrame, columns: list[str] | None = None) -> DataF
     ])
 
 
-def zero_infinities(df: DataFrame) -> DataFrame:
-    return df.select(*[
-        zero_infinity(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
-        for f in df.schema.fields
-    ])
-
-
 def json_value(c: Column) -> Column:
     """The JSON text of one value: an escaped string, a number, a boolean or ``null``.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from quayside.functions.times import parse_accepted_instant, seconds_text
+from quayside.functions.times import parse_accepted_instant, parse_offset_instant, seconds_text
 from quayside.sources.pages import latest_pages, select_pages
 
 SOURCE = "crm"
@@ -61,13 +61,13 @@ def object_scan(pages: DataFrame, obj: str) -> DataFrame:
 def epoch_seconds_micros(text: Column, kind: str) -> Column:
     if kind == "date":
         return F.unix_date(typed_value(text, "date")).cast("long") * F.lit(86_400_000_000)
-    return F.unix_micros(typed_value(text, "datetime"))
+    return F.unix_micros(parse_offset_instant(text))
 
 
 def epoch_seconds(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
     """Columns declared ``date`` or ``datetime`` become epoch seconds as text
     (``631152000.0``) when every non-null value converts; otherwise the whole column
-    keeps its landed text.  One aggregation decides, per column, before the plan is built.
+    keeps its landed text.  A datetime must name its offset.  One aggregation decides, per column, before the plan is built.
     """
     targets = [c for c, k in kinds.items() if k in ("date", "datetime") and c in df.columns]
     if not targets:

@@ -9,7 +9,7 @@ re-running the plan, and keyed actions carry an idempotency key.
 
 from __future__ import annotations
 
-import json
+import logging
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.operators.tables import KeyedTable
 from quayside.session import workers_can_import
 
+log = logging.getLogger(__name__)
+
 OUTCOME_SCHEMA = "key string, status string, error string"
 
 
@@ -158,7 +161,8 @@ def keyed_mutations(actions: DataFrame, applier_factory: Callable, applied: Data
     Actions whose idempotency key already succeeded in ``applied`` (a previous outcome
     table) are skipped, so a rerun repeats nothing.  Actions may bring their own
     ``action_key``.  Those of one ``group`` are applied one after the other by ``order``.
-    A failure is recorded and the others continue.  Returns ``(action_key, op, object, id, payload, status, error)``.
+    A failure is recorded and the others continue.  Returns ``(action_key, op, object, id, payload, status,
+    error, result)``; the result is what ``apply`` returned, such as the id of a new object.
     """
     workers_can_import(actions.sparkSession)
     if "action_key" not in actions.columns:
@@ -171,8 +175,7 @@ def keyed_mutations(actions: DataFrame, applier_factory: Callable, applied: Data
     if group and order:
         todo = todo.repartition(group).sortWithinPartitions(group, order)
 
-    out_schema = "action_key string, op string, object string, id bigint, payload string, status string, error string"
-    schema = _arrow(out_schema)
+    schema = _arrow(MUTATION_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = applier_factory()
@@ -180,13 +183,36 @@ def keyed_mutations(actions: DataFrame, applier_factory: Callable, applied: Data
             out = []
             for r in batch.to_pylist():
                 try:
-                    apply(r["op"], r["object"], r["id"], r["payload"])
-                    out.append({**r, "status": "ok", "error": None})
+                    made = apply(r["op"], r["object"], r["id"], r["payload"])
+                    out.append({**r, "status": "ok", "result": None if made is None else str(made)})
                 except Exception as e:
                     out.append({**r, "status": "failed", "error": f"{type(e).__name__}: {e}"})
             yield _emit(out, schema)
 
-    return todo.select("action_key", "op", "object", "id", "payload").mapInArrow(run, out_schema)
+    return todo.select("action_key", "op", "object", "id", "payload").mapInArrow(run, MUTATION_SCHEMA)
+
+
+MUTATION_SCHEMA = ("action_key string, op string, object string, id bigint, payload string, status string, error string, "
+                   "result string")
+
+
+def apply_once(actions: DataFrame, applier_factory: Callable, outcomes_dir: str, group: str | None = None,
+               order: str | None = None) -> DataFrame:
+    """Apply the actions that no earlier run applied, and log the failures.
+
+    The table in ``outcomes_dir`` gathers the outcomes of all runs; those of this run are
+    returned.  Failed actions are tried again by the next run.
+    """
+    spark = actions.sparkSession
+    table = KeyedTable(spark, outcomes_dir, "action_key")
+    table.create(spark.createDataFrame([], MUTATION_SCHEMA))
+    new = table.append(keyed_mutations(actions, applier_factory, table.read(), group, order))
+    failed = new.where("status != 'ok'")
+    for row in failed.limit(20).collect():
+        log.warning("%s of %s %s failed: %s", row["op"], row["object"], row["id"], row["error"])
+    if (n := failed.count()):
+        log.warning("%d actions failed; all outcomes are in %s", n, outcomes_dir)
+    return new
 
 
 def batch_function(df: DataFrame, fn: Callable, output_schema: str, batch_size: int = 100) -> DataFrame:
@@ -215,7 +241,3 @@ def batch_function(df: DataFrame, fn: Callable, output_schema: str, batch_size:
             yield call(pending)
 
     return df.mapInArrow(run, output_schema)
-
-
-def dumps(obj) -> str:
-    return json.dumps(obj, separators=(",", ":"))

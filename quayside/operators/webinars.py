@@ -93,6 +93,33 @@ def attendee_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+def attendance(webinars: DataFrame, sessions: DataFrame, registrants: DataFrame, attendees: DataFrame) -> DataFrame:
+    """One row for each webinar: its sessions, who registered, attended and stayed away, and for how long.
+
+    People are told apart by registrant key.  Every person of a webinar is one row before
+    anything is counted, so no level multiplies another.
+    """
+    listed = webinars.where("webinarkey IS NOT NULL").select("webinarkey").distinct()
+    held = sessions.where("sessionkey IS NOT NULL").select("webinarkey", "sessionkey").distinct()
+    came = attendees.groupBy("sessionkey", "registrantkey").agg(
+        F.coalesce(F.sum("attendancetime"), F.lit(0)).alias("seconds")).join(held, "sessionkey")
+    people = came.select("webinarkey", "registrantkey", "seconds", F.lit(False).alias("registered")).union(
+        registrants.select("webinarkey", "registrantkey", F.lit(None).cast("bigint"), F.lit(True)))
+    each = people.groupBy("webinarkey", "registrantkey").agg(
+        F.max("registered").alias("registered"), F.sum("seconds").alias("seconds"))
+    known = F.col("registrantkey").isNotNull()
+    counts = each.groupBy("webinarkey").agg(
+        F.count_if(known & F.col("registered")).alias("registered"),
+        F.count_if(known & F.col("seconds").isNotNull()).alias("attended"),
+        F.count_if(known & F.col("registered") & F.col("seconds").isNull()).alias("no_shows"),
+        F.sum("seconds").alias("attendance_seconds"))
+    out = listed.join(held.groupBy("webinarkey").agg(F.count("*").alias("sessions")), "webinarkey", "left").join(
+        counts, "webinarkey", "left")
+    numbers = ["sessions", "registered", "attended", "no_shows", "attendance_seconds"]
+    return out.select("webinarkey", *[F.coalesce(n, F.lit(0)).alias(n) for n in numbers]).withColumn(
+        "attendance_rate", F.try_divide(F.col("registered") - F.col("no_shows"), F.col("registered")))
+
+
 def registrants_of_parents(pages: DataFrame) -> DataFrame:
     """Registrants of listed webinars, stamped with the parent key (overwriting any value
     in the child).  Registrant pages of unlisted webinars and empty lists give nothing."""

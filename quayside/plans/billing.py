@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.operators import billing as B
-from quayside.operators.tables import VersionedTable, full_refresh, upsert_by_key
-from quayside.session import scratch_dir, use_utc
+from quayside.operators.delivery import apply_once
+from quayside.operators.tables import KeyedTable, warehouse_table
+from quayside.session import lasting_dir, scratch_dir, stored, use_utc
 from quayside.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -232,12 +233,16 @@ def due_bill_runs(spark: SparkSession, tables_dir: str, first_day: str = "2025-0
                   last_day: str = "2025-12-31") -> DataFrame:
     """Which bill-run definitions are due on each day of a range at 23:30 UTC."""
     defs = _tables(spark, tables_dir)["bill_run_definitions"]
-    bad = B.invalid_run_days(defs)
+    _report_invalid_run_days(spark, defs)
+    return B.due_bill_runs(defs, first_day, last_day)
+
+
+def _report_invalid_run_days(spark: SparkSession, definitions: DataFrame) -> None:
+    bad = B.invalid_run_days(definitions)
     if not bad.isEmpty():
         where = scratch_dir(spark, "invalid-run-days")
         bad.write.parquet(where)
         log.warning("bill-run definitions with an invalid execute_on_day written to %s", where)
-    return B.due_bill_runs(defs, first_day, last_day)
 
 
 DUE_BILL_RUNS_SQL = """
@@ -257,21 +262,45 @@ WHERE e = '*'
 """
 
 
-def bill_run_requests(spark: SparkSession, tables_dir: str, run_at_utc: str = "2025-03-31 23:30:00") -> DataFrame:
-    """Bill-run requests of the definitions due at the run instant."""
-    return B.bill_run_requests(_tables(spark, tables_dir)["bill_run_definitions"], run_at_utc)
+def bill_run_requests(spark: SparkSession, tables_dir: str, run_at_utc: str = "2025-03-31 23:30:00",
+                      applier_factory=None, outcomes_dir: str | None = None) -> DataFrame:
+    """Create the bill runs that are due at the run instant, then credit their negative invoices.
+
+    The applier gets a ``create`` of a ``BillRun`` for each due definition and returns the new
+    run's id.  In a second wave it gets a ``create`` of a ``CreditBalanceAdjustment`` for each
+    negative invoice of a run created so far.  A definition runs once a day and an invoice is
+    credited once, also over reruns, which find earlier outcomes in ``outcomes_dir``.
+    Without an applier nothing is created.  Returns the requests.
+    """
+    t = _tables(spark, tables_dir)
+    _report_invalid_run_days(spark, t["bill_run_definitions"])
+    requests = stored(B.bill_run_requests(t["bill_run_definitions"], run_at_utc), "bill-run-requests")
+    outcomes = outcomes_dir or lasting_dir(spark, tables_dir, "bill-run-outcomes")
+    runs = requests.select(
+        F.lit("create").alias("op"), F.lit("BillRun").alias("object"), F.col("definition_id").alias("id"),
+        F.col("request").alias("payload"),
+        F.concat_ws(" ", F.lit("run"), "definition_id", F.lit(run_at_utc[:10])).alias("action_key"))
+    if applier_factory is not None:
+        apply_once(runs, applier_factory, f"{outcomes}/runs")
+        created = KeyedTable(spark, f"{outcomes}/runs", "action_key").read().where("status = 'ok'").select(
+            F.col("result").alias("bill_run_id")).distinct()
+        credits = B.negative_invoice_credits(B.current_invoices(t["invoices"])).join(created, "bill_run_id", "left_semi")
+        apply_once(credits.select(
+            F.lit("create").alias("op"), F.lit("CreditBalanceAdjustment").alias("object"), F.lit(None).cast("bigint").alias("id"),
+            F.to_json(F.struct(
+                F.col("amount").alias("Amount"), F.col("invoice_id").alias("SourceTransactionId"), F.col("type").alias("Type"),
+                F.col("reason_code").alias("ReasonCode"), F.col("accounting_code").alias("AccountingCode"))).alias("payload"),
+            F.concat_ws(" ", F.lit("credit"), "invoice_id").alias("action_key")), applier_factory, f"{outcomes}/credits")
+    return requests
 
 
 def upsert_invoices(spark: SparkSession, tables_dir: str, split_at: str = "2025-01-01 00:00:00") -> DataFrame:
     """Delete-then-insert by invoice id: the export before ``split_at`` is the target,
-    rows from ``split_at`` on are the batch.  The result is written as a new version of
-    the target before it is returned."""
+    rows from ``split_at`` on are the batch."""
     inv = _tables(spark, tables_dir)["invoices"]
     at = F.lit(split_at).cast("timestamp_ntz")
-    table = VersionedTable(spark, scratch_dir(spark, "invoices-upsert"))
-    table.commit(inv.where(F.col("updated_at") < at))
-    merged = upsert_by_key(table.read(), inv.where(F.col("updated_at") >= at), "id")
-    table.commit(merged)
+    table = warehouse_table(spark, None, "invoices-upsert", "id", inv.where(F.col("updated_at") < at))
+    table.upsert(inv.where(F.col("updated_at") >= at))
     return table.read()
 
 
@@ -284,13 +313,14 @@ SELECT * FROM invoices WHERE updated_at >= TIMESTAMP '2025-01-01 00:00:00'
 """
 
 
-def refresh_active_accounts(spark: SparkSession, tables_dir: str, status: str = "Active") -> DataFrame:
+def refresh_active_accounts(spark: SparkSession, tables_dir: str, status: str = "Active",
+                            target: str | None = None) -> DataFrame:
     """Full refresh of an accounts table with the accounts of one status; an empty batch
-    keeps the previous content."""
+    keeps the previous content, which for a new table is all accounts."""
     accounts = _tables(spark, tables_dir)["billing_accounts"]
-    table = VersionedTable(spark, scratch_dir(spark, "accounts-refresh"))
-    table.commit(accounts)
-    full_refresh(table, accounts.where(F.col("status") == status))
+    table = warehouse_table(spark, target, "accounts-refresh", "id")
+    if not table.replace(accounts.where(F.col("status") == status)):
+        table.create(accounts)
     return table.read()
 
 
@@ -310,11 +340,10 @@ def delinquent_cancellation(spark: SparkSession, tables_dir: str, applier_factor
 
     The actions of :func:`cancellation_actions` are written once, then applied as keyed
     mutations, in order within an account: each carries a key of account, action and target, and actions already applied in
-    ``outcomes_dir`` (a previous run's outcome table) are not repeated.  Accounts with
+    ``outcomes_dir`` are not repeated.  By default that table lies in the shared folder, one for
+    each folder of tables, so that every run knows what earlier ones applied.  Accounts with
     negative opening credit are reported and left out.  Returns the action list.
     """
-    from quayside.operators.delivery import keyed_mutations
-
     t = _tables(spark, tables_dir)
     settled, _ = _settle(t)
     _report_negative_credit(spark, t)
@@ -328,8 +357,6 @@ def delinquent_cancellation(spark: SparkSession, tables_dir: str, applier_factor
         # A new invoice renumbers later actions, but doesn't make them new.
         F.sha2(F.to_json(F.struct("account_id", "action", "target_id", "type")), 256).alias("action_key"),
     )
-    outcomes = VersionedTable(spark, outcomes_dir or scratch_dir(spark, "cancellation-outcomes"))
-    previous = outcomes.read()
-    applied = keyed_mutations(as_mutations, applier_factory, previous, "account_id", "seq")
-    outcomes.commit(applied if previous is None else previous.unionByName(applied))
+    apply_once(as_mutations, applier_factory, outcomes_dir or lasting_dir(spark, tables_dir, "cancellation-outcomes"),
+               "account_id", "seq")
     return actions

@@ -16,7 +16,7 @@ from quayside.functions.values import strip_newlines_all
 from quayside.operators import contacts as C, crm as CRM, jsonapi as JA, meetings as M, soap as S
 from quayside.operators import surveys as SV, webinars as W
 from quayside.operators.conform import conform_columns
-from quayside.operators.tables import VersionedTable, full_refresh, upsert_by_key
+from quayside.operators.tables import warehouse_table
 from quayside.session import scratch_dir, use_utc, workers_can_import
 from quayside.sources.pages import page_rejects, select_pages
 from quayside.sources.tables import read_table
@@ -129,19 +129,18 @@ def prospect_batch(records: DataFrame) -> DataFrame:
     return conform_columns(cleaned, PROSPECT_TARGET)
 
 
-def engagement_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagement_sync(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load landed prospect pages into the prospects table by delete-then-insert on id.
 
-    Unparseable or empty bodies are quarantined; the new table is written as a new
-    version before it is returned, so a rerun with the same batch gives the same rows.
+    ``target`` is the folder of a table that lasts from run to run; it starts as
+    ``prospects_current``.  Unparseable or empty bodies are quarantined.  A rerun with the
+    same pages gives the same rows, and no pages leave the table as it is.
     """
     pages = _pages(spark, tables_dir)
     prospects = select_pages(pages, "engagement", "prospects")
     _quarantine(spark, page_rejects(prospects), "engagement-rejects")
-    batch = prospect_batch(_prospect_records(spark, tables_dir))
-    table = VersionedTable(spark, scratch_dir(spark, "prospects"))
-    table.commit(read_table(spark, tables_dir, "prospects_current"))
-    table.commit(upsert_by_key(table.read(), batch, "id"))
+    table = warehouse_table(spark, target, "prospects", "id", read_table(spark, tables_dir, "prospects_current"))
+    table.upsert(prospect_batch(_prospect_records(spark, tables_dir)))
     return table.read()
 
 
@@ -180,25 +179,29 @@ def parent_child_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.registrants_of_parents(_pages(spark, tables_dir))
 
 
-def webinar_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _upserted(spark: SparkSession, target: str | None, name: str, batch: DataFrame, key: str) -> DataFrame:
+    """The table after an upsert; it starts without rows."""
+    table = warehouse_table(spark, target, name, key, batch.limit(0))
+    table.upsert(batch)
+    return table.read()
+
+
+def webinar_sync(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load webinars, sessions, registrants and attendees into four tables.
 
     Sessions and registrants are read only for loaded webinars, attendees only for a
     loaded session of that same webinar.  Each table is upserted by its key (attendees
-    by registrant key alone); empty batches change nothing.  Returns the attendee table.
+    by registrant key alone); empty batches change nothing.  ``target`` is the folder of the
+    tables, if they last from run to run.  Returns the attendee table.
     """
     pages = _pages(spark, tables_dir)
-    root = scratch_dir(spark, "webinar-sync")
+    root = target or scratch_dir(spark, "webinar-sync")
     text = ["firstname", "email", "lastname", "status", "joinurl", "timezone", "webinarkey", "sessionkey", "subject",
             "webinarid"]
 
     def load(name: str, batch: DataFrame, key: str) -> DataFrame:
-        table = VersionedTable(spark, f"{root}/{name}")
         batch = clean_values(batch, "webinar", [c for c in batch.columns if c in text])
-        if not batch.isEmpty():
-            current = table.read()
-            table.commit(batch if current is None else upsert_by_key(current, batch, key))
-        return table.read()
+        return _upserted(spark, f"{root}/{name}", name, batch, key)
 
     webinars = W.webinar_rows(pages)
     keys = webinars.select("webinarkey").distinct()
@@ -220,14 +223,17 @@ def webinar_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 MEETING_TEXT = ["uuid", "host_id", "topic", "timezone", "join_url"]
 
 
-def meeting_webinar_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the meeting webinar table from landed user and webinar pages (full refresh)."""
+def meeting_webinar_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the meeting webinar table from landed user and webinar pages.
+
+    All rows are replaced; without any webinar the table stays as it is.
+    """
     webinars, rejected = M.host_webinars(_pages(spark, tables_dir))
     _quarantine(spark, rejected, "meeting-page-rejects")
-    table = VersionedTable(spark, scratch_dir(spark, "meeting-webinars"))
-    full_refresh(table, clean_values(webinars, "api", MEETING_TEXT))
-    current = table.read()
-    return current if current is not None else clean_values(webinars, "api", MEETING_TEXT).limit(0)
+    batch = clean_values(webinars, "api", MEETING_TEXT)
+    table = warehouse_table(spark, target, "meeting-webinars", "id", batch.limit(0))
+    table.replace(batch)
+    return table.read()
 
 
 # ------------------------------------------------------------- surveys
@@ -252,19 +258,18 @@ def survey_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SV.survey_answers(_pages(spark, tables_dir))
 
 
-def survey_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write summary, question, option and answer tables; returns the answer table
-    (upserted by id into an empty table, so colliding ids all stay)."""
+def survey_sync(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load summary, question, option and answer tables; returns the answer table.
+
+    The first three are replaced by what the pages hold.  Answers are upserted by id, and
+    answers of one batch whose ids collide all stay.
+    """
     pages = _pages(spark, tables_dir)
-    root = scratch_dir(spark, "survey-sync")
-    VersionedTable(spark, f"{root}/summary").commit(SV.survey_summary(pages))
-    VersionedTable(spark, f"{root}/questions").commit(SV.survey_questions(pages))
-    VersionedTable(spark, f"{root}/options").commit(SV.survey_options(pages))
-    answers = VersionedTable(spark, f"{root}/answers")
-    batch = SV.survey_answers(pages)
-    answers.commit(batch.limit(0))
-    answers.commit(upsert_by_key(answers.read(), batch, "id"))
-    return answers.read()
+    root = target or scratch_dir(spark, "survey-sync")
+    for name, rows in (("summary", SV.survey_summary(pages)), ("questions", SV.survey_questions(pages)),
+                       ("options", SV.survey_options(pages))):
+        warehouse_table(spark, f"{root}/{name}", name, rows.columns[0]).replace(rows)
+    return _upserted(spark, f"{root}/answers", "answers", SV.survey_answers(pages), "id")
 
 
 # ------------------------------------------------------------- contacts and bookings
@@ -361,7 +366,7 @@ def normalize_payment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 PAYMENT_REQUIRED = ["id", "accountid", "amount", "status", "effectivedate", "updateddate"]
 
 
-def billing_payment_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+def billing_payment_sync(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load SOAP payment records into a payments table, update times in UTC, upserted by id."""
     recs = S.soap_records(_pages(spark, tables_dir))
     missing = recs.where(F.exists(F.array(*[F.col(c) for c in PAYMENT_REQUIRED]), lambda v: v.isNull()))
@@ -373,7 +378,4 @@ def billing_payment_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("effectivedate").try_cast("date").alias("effectivedate"),
         utc_text(parse_accepted_instant(F.col("updateddate"))).alias("updateddate"),
     )
-    table = VersionedTable(spark, scratch_dir(spark, "payments"))
-    table.commit(batch.limit(0))
-    table.commit(upsert_by_key(table.read(), batch, "id"))
-    return table.read()
+    return _upserted(spark, target, "payments", batch, "id")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import ast
 import json
-import logging
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,11 +18,9 @@ from quayside.functions.values import strip_newlines, zero_infinity
 from quayside.operators import delivery as D
 from quayside.operators.filters import field_filter as _field_filter, sorted_offset, time_range_filter
 from quayside.operators.payloads import contact_properties as _contact_properties, crm_payload, valid_email
-from quayside.session import scratch_dir, use_utc
+from quayside.session import lasting_dir, scratch_dir, use_utc
 from quayside.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
@@ -387,11 +384,11 @@ def contact_actions(ob: DataFrame) -> DataFrame:
     return updates.unionByName(deletes).distinct()
 
 
-def apply_contact_mutations(spark: SparkSession, tables_dir: str, applier_factory=accept_all) -> DataFrame:
-    """Apply the contact action table once per idempotency key and return the actions."""
+def apply_contact_mutations(spark: SparkSession, tables_dir: str, applier_factory=accept_all,
+                            outcomes_dir: str | None = None) -> DataFrame:
+    """Apply each action on contacts once, also over several runs, and return the actions."""
     actions = _persist(spark, contact_actions(_outbox(spark, tables_dir)), "contact-actions")
-    outcomes = D.keyed_mutations(actions, applier_factory)
-    outcomes.write.parquet(scratch_dir(spark, "contact-action-outcomes"))
+    D.apply_once(actions, applier_factory, outcomes_dir or lasting_dir(spark, tables_dir, "contact-action-outcomes"))
     return actions
 
 
@@ -406,7 +403,8 @@ SELECT DISTINCT * FROM (
 """
 
 
-def delete_do_not_call(spark: SparkSession, tables_dir: str, applier_factory=accept_all) -> DataFrame:
+def delete_do_not_call(spark: SparkSession, tables_dir: str, applier_factory=accept_all,
+                       outcomes_dir: str | None = None) -> DataFrame:
     """One delete action per do-not-call contact; failures are logged and the rest go on."""
     ob = _outbox(spark, tables_dir)
     actions = ob.where((F.col("do_not_call") == F.lit(True)) & F.col("contact_id").isNotNull()).select(
@@ -414,10 +412,7 @@ def delete_do_not_call(spark: SparkSession, tables_dir: str, applier_factory=acc
         F.lit("{}").alias("payload"),
     ).distinct()
     actions = _persist(spark, actions, "contact-deletes")
-    outcomes = _persist(spark, D.keyed_mutations(actions, applier_factory), "contact-delete-outcomes")
-    failed = outcomes.where(F.col("status") != "ok").count()
-    if failed:
-        log.warning("%d contact deletes failed; see %s", failed, "contact-delete-outcomes")
+    D.apply_once(actions, applier_factory, outcomes_dir or lasting_dir(spark, tables_dir, "contact-delete-outcomes"))
     return actions.select("op", "object", "id")
 
 

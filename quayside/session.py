@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "quayside") -> SparkSession:
@@ -53,6 +54,22 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quayside/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back.
+
+    What is behind it is then computed once, and a lost executor costs a read.
+    """
+    where = scratch_dir(df.sparkSession, name)
+    df.write.parquet(where)
+    return df.sparkSession.read.schema(df.schema).parquet(where)
+
+
+def lasting_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A folder under the shared root that all runs over one folder of tables have in common."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/quayside/{name}-{tables}"
+
+
 def workers_can_import(spark: SparkSession) -> None:
     """Let Python workers import this package.
 

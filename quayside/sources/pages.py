@@ -21,9 +21,12 @@ _XML_PROBE_SCHEMA = "_probe string, _corrupt_record string"
 def is_json(body: Column) -> Column:
     """True when the body is one well-formed JSON document (object, array or scalar).
 
-    As the only element of an array it must leave nothing behind it; repeated keys are allowed.
+    It must fit whole into an array and into an object: text behind a document could close one
+    of them early, but not both.  Repeated keys are allowed.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), body, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def is_xml(body: Column) -> Column:
