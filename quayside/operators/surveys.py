@@ -56,6 +56,27 @@ def survey_options(pages: DataFrame) -> DataFrame:
     )
 
 
+def survey_results(questions: DataFrame, options: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row for each option of every question: how many responses answered it, and how many chose the option.
+
+    A question without options has one row without an option.  Each response counts once for a
+    question and once for an option, however often it names them.
+    """
+    key = ["survey_id", "question_id"]
+    asked = questions.select("survey_id", F.col("id").alias("question_id"), "question_title").join(
+        options.select(*key, F.col("id").alias("option_id"), F.col("value").alias("option_value")), key, "left")
+    given = answers.where("option_id IS NOT NULL OR answer_text IS NOT NULL").groupBy(*key, "response_id").agg(
+        F.collect_set("option_id").alias("options"))
+    answered = given.groupBy(*key).agg(F.count("response_id").alias("answered"))
+    chosen = given.where("response_id IS NOT NULL").select(*key, F.explode("options").alias("option_id")).groupBy(
+        *key, "option_id").agg(F.count("*").alias("chosen"))
+    counts = asked.join(answered, key, "left").join(chosen, [*key, "option_id"], "left").withColumn(
+        "answered", F.coalesce("answered", F.lit(0))).withColumn(
+        "chosen", F.when(F.col("option_id").isNotNull(), F.coalesce("chosen", F.lit(0))))
+    return counts.select(*key, "option_id", "question_title", "option_value", "answered", "chosen",
+                         F.try_divide("chosen", "answered").alias("share"))
+
+
 def survey_answers(pages: DataFrame, skip_type: str = "GDATASPREADSHEET") -> DataFrame:
     """One row per response, question item and chosen option (null option when none).
 

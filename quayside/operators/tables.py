@@ -86,11 +86,11 @@ class KeyedTable:
         if self.current() is None:
             self._commit(self._next(None, df), self._written(df, self.buckets))
 
-    def replace(self, df: DataFrame) -> bool:
-        """Replace all rows; without rows in ``df`` the table stays as it is.  Says whether it changed."""
+    def replace(self, df: DataFrame, even_by_nothing: bool = False) -> bool:
+        """Replace all rows.  Says whether it did: a table isn't emptied, unless ``even_by_nothing``."""
         before = self._next(self.current(), df)
         written = self._written(df, before.buckets)
-        return bool(written) and self._commit(replace(before, schema=df.schema), written)
+        return bool(written or even_by_nothing) and self._commit(replace(before, schema=df.schema), written)
 
     def append(self, df: DataFrame) -> DataFrame:
         """Add rows, whatever their keys; ``df`` is computed once.  Gives them as the table holds them."""

@@ -120,6 +120,27 @@ def attendance(webinars: DataFrame, sessions: DataFrame, registrants: DataFrame,
         "attendance_rate", F.try_divide(F.col("registered") - F.col("no_shows"), F.col("registered")))
 
 
+def attendance_by_email(attendees: DataFrame, participants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(people, rejects)`` of both webinar platforms, people told apart by e-mail address.
+
+    ``participants`` are ``parent_key, record``, the record as JSON text.  Addresses are lower-cased
+    without surrounding spaces; attendances without an ``@`` in theirs are rejected.
+    """
+    record = F.from_json("record", "user_email string, duration bigint, join_time string")
+    joined = participants.select("parent_key", record.alias("r"))
+    both = attendees.select(F.lit("webinars").alias("platform"), F.col("sessionkey").alias("session"), "email",
+                            F.col("attendancetime").alias("seconds"), F.col("jointime").alias("joined")).union(
+        joined.select(F.lit("meetings"), "parent_key", "r.user_email", "r.duration", iso_instant(F.col("r.join_time"))))
+    address = F.lower(F.trim("email"))
+    usable = F.coalesce(F.contains("email", F.lit("@")), F.lit(False))
+    sessions = both.where(usable).groupBy(address.alias("email"), "platform", "session").agg(
+        F.sum("seconds").alias("seconds"), F.max("joined").alias("joined"))
+    people = sessions.groupBy("email").agg(
+        F.count("session").alias("webinar_sessions"), F.coalesce(F.sum("seconds"), F.lit(0)).alias("webinar_seconds"),
+        F.unix_millis(F.max("joined")).alias("last_webinar"))
+    return people, both.where(~usable)
+
+
 def registrants_of_parents(pages: DataFrame) -> DataFrame:
     """Registrants of listed webinars, stamped with the parent key (overwriting any value
     in the child).  Registrant pages of unlisted webinars and empty lists give nothing."""

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.functions import times as T
 from quayside.functions.values import strip_newlines, zero_infinity
-from quayside.operators import delivery as D
+from quayside.operators import delivery as D, meetings as M, webinars as W
+from quayside.operators.billing import current_invoices
 from quayside.operators.filters import field_filter as _field_filter, sorted_offset, time_range_filter
 from quayside.operators.payloads import contact_properties as _contact_properties, crm_payload, valid_email
+from quayside.operators.tables import KeyedTable
 from quayside.session import lasting_dir, scratch_dir, use_utc
 from quayside.sources.tables import read_table
 
@@ -162,6 +164,44 @@ def run_script(spark: SparkSession, text: str) -> None:
     spark.sql(text)
 
 
+def run_table_script(spark: SparkSession, text: str, tables: dict[str, KeyedTable]) -> None:
+    """Run a stored script that rebuilds tables which last beyond the run.
+
+    Each statement works on views that earlier ones left.  The view named like a table is its new
+    content, and what the table held before is the view ``<name>_before``.  Tables are written after
+    the last statement, each in one step, so a failing statement leaves them as they were.
+    """
+    for name, table in tables.items():
+        if table.current() is not None:
+            table.read().createOrReplaceTempView(f"{name}_before")
+    run_script(spark, text)
+    for name, table in tables.items():
+        table.replace(spark.table(name), even_by_nothing=True)
+
+
+def account_balance_script(spark: SparkSession, tables_dir: str, target: str | None = None,
+                           text: str | None = None) -> DataFrame:
+    """Rebuild the table of account balances by its stored script: credit and open invoices of each account.
+
+    ``target`` is the folder of the table, by default a new one.
+    """
+    use_utc(spark)
+    read_table(spark, tables_dir, "billing_accounts").createOrReplaceTempView("billing_accounts")
+    current_invoices(read_table(spark, tables_dir, "invoices")).createOrReplaceTempView("current_invoices")
+    table = KeyedTable(spark, target or scratch_dir(spark, "account-balances"), "account_id")
+    run_table_script(spark, text or _packaged_sql("account_balances.sql"), {"account_balances": table})
+    return table.read()
+
+
+ACCOUNT_BALANCES_SQL = """
+WITH cur AS (SELECT DISTINCT ON (id) * FROM invoices ORDER BY id, updated_at DESC),
+     open AS (SELECT account_id, count(*) AS n, sum(balance) AS total FROM cur
+              WHERE status = 'Posted' AND balance <> 0 GROUP BY account_id)
+SELECT id AS account_id, currency, credit_balance AS credit, coalesce(n, 0) AS open_invoices, coalesce(total, 0) AS open_balance
+FROM billing_accounts LEFT JOIN open ON account_id = id WHERE status IS DISTINCT FROM 'Canceled'
+"""
+
+
 def outbox_stage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the stored summary script over the outbox and returns the view it created."""
     _outbox(spark, tables_dir).createOrReplaceTempView("crm_outbox")
@@ -345,6 +385,23 @@ def contact_hub_publish(spark: SparkSession, tables_dir: str, sender_factory=Non
                       .otherwise("rejected").alias("outcome"))
 
 
+def webinar_contact_publish(spark: SparkSession, tables_dir: str, sender_factory=None) -> DataFrame:
+    """Each webinar participant's attendance history as one contact, sent to the hub in batches of 100.
+
+    Outcomes are written for every contact, and attendances without a usable address to a
+    reject folder.  Returns the contacts.
+    """
+    use_utc(spark)
+    pages = read_table(spark, tables_dir, "landed_pages")
+    attendees, _ = W.attendee_rows(W.attendee_entries(pages))
+    people, rejects = W.attendance_by_email(attendees, M.numbered_records(pages, ["participants"])[0])
+    rejects.write.parquet(scratch_dir(spark, "webinar-attendance-rejects"))
+    contacts = _persist(spark, _contact_properties(people), "webinar-contacts")
+    outcomes = D.reject_retry_delivery(contacts, "email", sender_factory or _hub_checker_factory, 100)
+    outcomes.select("email", "outcome").write.parquet(scratch_dir(spark, "webinar-contact-outcomes"))
+    return contacts
+
+
 def _hub_checker_factory():
     def post_batch(records):
         invalid = [r["email"] for r in records if r["email"] is None or not _hub_valid(r["email"])]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quayside.operators import meetings as M, people as P
 from quayside.operators import receivables as R, reconciliation as RC
-from quayside.operators import completeness as LC, webinars as W
+from quayside.operators import completeness as LC, inventory as I, surveys as SV, webinars as W
 from quayside.plans.files import copy_file_append
 from quayside.plans.ingest import billing_payment_sync, contact_list_sync, object_scan
 from quayside.session import stored, use_utc
@@ -93,3 +93,16 @@ def webinar_attendance_report(spark: SparkSession, tables_dir: str) -> DataFrame
     pages = read_table(spark, tables_dir, "landed_pages")
     attendees, _ = W.attendee_rows(W.attendee_entries(pages))
     return W.attendance(W.webinar_rows(pages), W.session_rows(pages), W.registrant_rows(pages), attendees)
+
+
+def survey_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people answered each survey question and chose each of its options."""
+    use_utc(spark)
+    pages = read_table(spark, tables_dir, "landed_pages")
+    return SV.survey_results(SV.survey_questions(pages), SV.survey_options(pages), SV.survey_answers(pages))
+
+
+def landed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the platforms' responses with its types and first and last landing."""
+    use_utc(spark)
+    return I.field_inventory(read_table(spark, tables_dir, "landed_pages"))

@@ -11,7 +11,10 @@ import pytest
 
 from compare import compare
 from quayside.operators import people, receivables
-from quayside.plans import files, ingest, reports
+from quayside.operators.inventory import value_counts
+from quayside.operators.loads import LoadOptions, load_counts, parsed_files
+from quayside.operators.tables import KeyedTable
+from quayside.plans import files, ingest, publish, reports
 from quayside.streaming import jobs as streams
 
 
@@ -230,14 +233,12 @@ def test_file_loads_count_every_record(spark, sf01, tmp_path):
         assert target == "payments" and loaded + rejected == len(rows)
         if not rejected:
             assert nulls == sum(v == "\\N" or v == "" and k in (0, 2, 4) for row in rows for k, v in enumerate(row))
-    from quayside.operators.tables import KeyedTable
     loaded = KeyedTable(spark, f"{tmp_path}/prospects", "id").read().count()
     assert loaded == sum(v[1] for v in got.values() if v[0] == "prospects")
 
 
 def test_records_that_do_not_fit_are_rejected_with_a_reason(spark):
     """The file's text is made up, with a wrong number, a missing field and a quoted line break."""
-    from quayside.operators.loads import LoadOptions, load_counts, parsed_files
     body = 'n;t;at\n1;"a;\nb";2024-01-01 00:00:00\nx;b;\n3;c\n;"d ""q""";\n'
     landed = spark.createDataFrame([(1, "in/a", body), (2, "in/b", "n;t;at\n"), (3, "out/c", body)],
                                    "file_id bigint, path string, body string")
@@ -250,6 +251,68 @@ def test_records_that_do_not_fit_are_rejected_with_a_reason(spark):
 
 @pytest.mark.parametrize("name", ["customer", "nothing"])
 def test_loads_without_files_load_nothing(spark, sf01, name):
-    from quayside.operators.loads import LoadOptions
     load = LoadOptions(name, f"{name}/", ",", (("n", "bigint"),))
     assert files.warehouse_file_loads(spark, sf01, (load,)).count() == 0
+
+
+# ------------------------------------------------------------- surveys, fields and contacts
+
+def test_survey_results(spark, sf01):
+    answered, chosen = defaultdict(set), defaultdict(set)
+    for r in ingest.survey_answers(spark, sf01).collect():
+        if r.option_id is not None or r.answer_text is not None:
+            answered[r.survey_id, r.question_id].add(r.response_id)
+            chosen[r.survey_id, r.question_id, r.option_id].add(r.response_id)
+    options = defaultdict(list)
+    for r in ingest.survey_options(spark, sf01).collect():
+        options[r.survey_id, r.question_id].append((r.id, r.value))
+    want = []
+    for q in ingest.survey_questions(spark, sf01).collect():
+        n = len(answered[q.survey_id, q.id])
+        for option, value in options[q.survey_id, q.id] or [(None, None)]:
+            m = None if option is None else len(chosen[q.survey_id, q.id, option])
+            want.append((q.survey_id, q.id, option, q.question_title, value, n, m, m / n if n and m is not None else None))
+    assert sorted(map(repr, map(tuple, reports.survey_results(spark, sf01).collect()))) == sorted(map(repr, want)) and want
+
+
+def test_paths_of_a_document():
+    body = '{"data":[{"id":1,"x":null,"x":"t"},{"12":{"é.b":[[],{}]}}],"ok":true}'
+    assert dict(value_counts(body)) == {
+        ("data", "array"): 1, ("ok", "boolean"): 1, ("data[]", "object"): 2, ("data[].id", "number"): 1,
+        ("data[].x", "null"): 1, ("data[].x", "string"): 1, ("data[].*", "object"): 1, ("data[].*.é.b", "array"): 1,
+        ("data[].*.é.b[]", "array"): 1, ("data[].*.é.b[]", "object"): 1}
+    assert dict(value_counts("[1.5]")) == {("[]", "number"): 1}
+    assert not any(map(value_counts, (None, "", "7", "{", "[NaN]", "<a/>", "[1] x")))
+
+
+def test_field_inventory(spark, sf01):
+    want = defaultdict(lambda: [0, 0, [], []])
+    for p in landed(sf01):
+        for (path, kind), n in value_counts(p["body"]).items():
+            row = want[p["source"], p["resource"], path, kind]
+            row[0], row[1] = row[0] + 1, row[1] + n
+            row[2].append(p["landed_at"])
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in reports.landed_field_inventory(spark, sf01).collect()}
+    assert got == {k: (pages, n, min(at), max(at)) for k, (pages, n, at, _) in want.items()}
+
+
+def test_webinar_contacts(spark, sf01):
+    people = defaultdict(lambda: [set(), 0, []])
+    epoch = dt.datetime(1970, 1, 1)
+    attendances = [("w", r.sessionkey, r.email, r.attendancetime, r.joined) for r in ingest.attendee_flatten(spark, sf01).selectExpr(
+        "*", "unix_millis(jointime) AS joined").collect()]
+    for r in ingest.numbered_page_records(spark, sf01).where("resource = 'participants'").collect():
+        p = json.loads(r.record)
+        at = p.get("join_time") and dt.datetime.strptime(p["join_time"], "%Y-%m-%dT%H:%M:%SZ")
+        attendances.append(("m", r.parent_key, p.get("user_email"), p.get("duration"),
+                            at and (at - epoch) // dt.timedelta(milliseconds=1)))
+    for platform, session, email, seconds, joined in attendances:
+        if email and "@" in email:
+            person = people[email.strip(" ").lower()]
+            person[0].add((platform, session))
+            person[1] += seconds or 0
+            person[2] += [joined] if joined else []
+    got = {r["email"]: [list(p.values()) for p in json.loads(r["properties"])]
+           for r in publish.webinar_contact_publish(spark, sf01).collect()}
+    assert got == {k: [["webinar_sessions", len(s)], ["webinar_seconds", n], ["last_webinar", max(at, default=None)]]
+                   for k, (s, n, at) in people.items()} and got
