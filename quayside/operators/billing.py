@@ -213,17 +213,18 @@ def cancellation_actions(
     numbered = numbered.join(n_cancel, "account_id", "left").withColumn(
         "base", F.coalesce(F.col("n_cancel"), F.lit(0)) + F.col("act_sum_n_act") - F.col("n_act")
     )
+    # An invoice's actions are one short list, so the numbered invoices are read once for both.
+    both = [F.struct(F.lit(name).alias("action"), F.col(amount).cast(MONEY).alias("amount"), kind.alias("type"),
+                     F.lit(reason).alias("reason_code"), F.lit(code).alias("accounting_code"))
+            for name, amount, kind, reason, code in (
+                ("credit_balance_adjustment", "amount", F.col("type"), CANCEL_REASON, CASH_ON_ACCOUNT),
+                ("invoice_adjustment", "writeoff", F.lit("Credit"), WRITE_OFF_REASON, BAD_DEBT))]
+    listed = numbered.select("account_id", "base", "invoice_id", F.posexplode(F.array_compact(F.array(
+        F.when(F.col("type").isNotNull(), both[0]), F.when(F.col("writeoff") > 0, both[1])))).alias("k", "a"))
     adjustments = _action(
-        numbered.where(F.col("type").isNotNull()),
-        account_id=F.col("account_id"), seq=F.col("base") + 1, action="credit_balance_adjustment",
-        target_id=F.col("invoice_id"), amount=F.col("amount"), type=F.col("type"),
-        reason_code=CANCEL_REASON, accounting_code=CASH_ON_ACCOUNT,
-    )
-    writeoffs = _action(
-        numbered.where(F.col("writeoff") > 0),
-        account_id=F.col("account_id"), seq=F.col("base") + has_adj + 1, action="invoice_adjustment",
-        target_id=F.col("invoice_id"), amount=F.col("writeoff"), type="Credit",
-        reason_code=WRITE_OFF_REASON, accounting_code=BAD_DEBT,
+        listed, account_id=F.col("account_id"), seq=F.col("base") + F.col("k") + 1, action=F.col("a.action"),
+        target_id=F.col("invoice_id"), amount=F.col("a.amount"), type=F.col("a.type"),
+        reason_code=F.col("a.reason_code"), accounting_code=F.col("a.accounting_code"),
     )
     cancel_rows = _action(
         cancels, account_id=F.col("account"), seq=F.col("rank"), action="cancel_subscription",
@@ -236,7 +237,7 @@ def cancellation_actions(
         seq=F.coalesce(F.col("n_cancel"), F.lit(0)) + F.coalesce(F.col("n_act"), F.lit(0)) + 1,
         action="close_payment_method", target_id=F.col("payment_method"),
     )
-    return cancel_rows.unionByName(adjustments).unionByName(writeoffs).unionByName(close_rows)
+    return cancel_rows.unionByName(adjustments).unionByName(close_rows)
 
 
 def negative_invoice_credits(current: DataFrame) -> DataFrame:
