@@ -2,17 +2,22 @@
 
 A byte-level tokenizer lets a word take the one space before it, and a word tokenizer drops
 white space; in both, no token reaches over a space that a word follows, nor from a letter
-to a stop behind it.  Texts are cut there, and only pieces that this process hasn't met yet go through the library.
+to a stop behind it.  Texts are cut there, and only pieces that this process hasn't met yet are encoded.
+
+Words of Latin letters go straight to a byte-pair merger that has the ranks of the tokenizer's own
+file; it gives the same ids without an object for each token.  All other text goes through the library.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 from .chunk_ids import ChunkIds
@@ -37,14 +42,44 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+def _merger(model: dict) -> tuple[bytes, Callable[[bytes], list[int]]]:
+    """What marks a word's end, and a function that merges the bytes of a word into ids.
+
+    A vocabulary may tell letters that end a word from others.  The mark is a byte that no UTF-8
+    text holds, and its merge with the last letter comes before all others.
+    """
+    suffix, single = model["end_of_word_suffix"] or "", {letter: b for b, letter in enumerate(_byte_letters())}
+    end, ranks = b"\xff" if suffix else b"", {}
+    for token, number in model["vocab"].items():
+        ends = bool(suffix) and token.endswith(suffix)
+        letters = token.removesuffix(suffix) if ends else token
+        spelled = bytes(single[c] for c in letters) if all(c in single for c in letters) else b""
+        if spelled and not (end and end in spelled):
+            ranks[spelled + end * ends] = number
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    numbers = [model["vocab"]["".join(m)] for m in merges]
+    if numbers != sorted(numbers):
+        raise ValueError("the vocabulary isn't in the order of its merges")
+    encoding = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return end, encoding._core_bpe.encode_single_piece
+
+
+@lru_cache(1)
+def _tokenizer(path: str) -> tuple[dict, Tokenizer, bytes, Callable[[bytes], list[int]]]:
+    """What a worker keeps from task to task: the tokenizer itself, which is small."""
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rules = {k: parts[k] for k in ("pre_tokenizer", "normalizer")}
+    return rules, tokenizer, *_merger(parts["model"])
+
+
 class TextEncoder:
     """Encodes texts without special tokens; their strings in a text are ordinary text."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            parts = json.load(file)
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        parts, self.tokenizer, self.end, self.merged = _tokenizer(path)
         before, form = parts["pre_tokenizer"], parts["normalizer"]
         if before["type"] == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not form:
             self.split, self.lower = regex.compile(BYTE_LEVEL_SPLIT), False
@@ -53,24 +88,24 @@ class TextEncoder:
         else:
             raise ValueError(f"{path}: only byte-level and lower-case word tokenizers can be cut at spaces")
         self.size = self.tokenizer.get_vocab_size()
-        self.letters = _byte_letters()
         self.words: dict[str, list[int]] = {}
         self.known = ChunkIds(self._encode)
 
     def _word(self, word: str) -> list[int]:
         if (ids := self.words.get(word)) is None:
-            if len(self.words) > 150_000:
+            if len(self.words) > 50_000:
                 self.words.clear()
-            spelled = word if word.isascii() and word.isalnum() else "".join(map(self.letters.__getitem__, word.encode()))
-            ids = self.words[word] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+            ids = self.words[word] = self.merged(word.encode() + self.end)
         return ids
 
     def _encode(self, pieces: list[bytes]) -> list[list[int]]:
         out: list[list[int]] = []
         for piece in pieces:
             text = piece.decode()
-            if (word := piece[piece[:1] == b" ":]).isalpha():
-                out.append(self._word(word.decode().lower() if self.lower else text))
+            word = text[text[0] == " ":]
+            if word.isalpha() and (word.isascii() or _LATIN.fullmatch(word)) and (lower := word.lower()).isalpha():
+                # Without lower-casing each piece is a new word, as the ids of whole pieces are kept.
+                out.append(self._word(lower) if self.lower else self.merged(piece))
             elif _LATIN.fullmatch(text):
                 found = self.split.findall(text.lower() if self.lower else text)
                 out.append(self._word(found[0]) if len(found) == 1 else [i for w in found for i in self._word(w)])
@@ -80,7 +115,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a string column; null counts as empty."""
-        for _, _, block in blocks(column):
+        for _, _, block in blocks(column, 1 << 21):
             data = block.data
             cut = np.zeros(len(data) + 1, bool)
             cut[:-2] = (data[:-1] == 0x20) & ~_UNCUT[data[1:]] if len(data) else False
