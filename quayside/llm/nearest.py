@@ -7,7 +7,8 @@ k-th best score any more goes, and the survivors are compacted.
 
 Components are whole numbers, so scores are exact.  Vectors that are null, or hold a null,
 NaN or infinite component take no part.  Shorter vectors count as padded with zeros.  Ties
-go to the smaller id.  Empty tables give an empty result.
+go to the smaller id.  Of query rows with one id the least vector counts; candidate rows with
+one id are candidates each.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -60,13 +61,13 @@ def best_of_block(query_id: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
     edges = [*range(0, width, DIMENSIONS), width]
     mass_q = np.sqrt(np.stack([np.square(queries[e:]).sum(0) for e in edges]))
     mass_c = np.sqrt(np.stack([np.square(candidates[e:]).sum(0) for e in edges]))
-    scores, alive = np.zeros((queries.shape[1], len(ids))), np.arange(len(ids))
+    # A query's own rows can't raise its bound.
+    scores, alive = np.where(query_id[:, None] == ids, -np.inf, 0.0), np.arange(len(ids))
     for block, (a, b) in enumerate(zip(edges, edges[1:])):
         scores += queries[a:b].T @ candidates[a:b, alive]
-        if len(alive) > 4 * k and b < width:
+        if len(alive) > max(4 * k, 1) and b < width:
             spread = mass_q[block + 1][:, None] * mass_c[block + 1][alive][None, :] * (1 + 1e-9) + 1e-6
-            # The query itself may be among the first k + 1.
-            least = -np.partition(-(scores - spread), k, axis=1)[:, k]
+            least = -np.partition(-(scores - spread), k - 1, axis=1)[:, k - 1]
             keep = (scores + spread >= least[:, None]).any(0)
             if keep.mean() < 0.8:
                 scores, alive = scores[:, keep], alive[keep]
@@ -93,6 +94,7 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     """
     spark = candidates.sparkSession
     workers_can_import(spark)
+    queries = queries.groupBy("id").agg(F.min("x").alias("x"))
     query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
     blocks = max(1, -(-candidates.count() // CANDIDATE_ROWS))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

@@ -1,9 +1,9 @@
 """Personal data in texts: patterns propose spans, checks confirm them, context scores them.
 
 E-mail addresses, IPv4 addresses, payment cards and phone numbers are reported whenever
-their pattern and check hold.  Bank accounts (IBAN, mod 97) and social security numbers
-are weaker evidence: they are reported only when check and nearby words add up to
-``least`` points of certainty.
+their pattern and check hold.  Bank accounts (IBAN, mod 97), social security numbers and
+secrets such as access tokens (long runs of mixed characters) are weaker evidence: they are
+reported only when check and nearby words add up to ``least`` points of certainty.
 
 Null and empty texts hold nothing.  Offsets count code points, ends are exclusive.  Rows
 are searched one by one, so repeated rows give equal results; an empty table gives an
@@ -13,7 +13,9 @@ empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import log2
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from ..session import workers_can_import
 
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
 
 
 class Span(NamedTuple):
@@ -37,7 +39,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+# How many characters the IBAN of each country has.
+_IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 "
+    "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 "
+    "LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 "
+    "ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20").split()}
+_IBAN_OF = {n: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(_IBAN_LENGTHS.values())}
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 #: Words that make a kind likelier when they stand within ``_NEAR`` characters.
@@ -48,10 +58,11 @@ _CONTEXT = {
     "phone": re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\b"),
     "iban": re.compile(r"(?i)\b(?:iban|bank|account|konto|compte|cuenta|transfer)\b"),
     "ssn": re.compile(r"(?i)\b(?:ssn|social|security|taxpayer)\b"),
+    "secret": re.compile(r"(?i)(?:token|secret|passw|credential|bearer|auth|api.?key|private.?key|access.?key)"),
 }
 _NEAR = 40
 #: Certainty from pattern and check alone; a context word adds ``_BONUS``.
-_ALONE = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.7, "ssn": 0.3}
+_ALONE = {"email": 0.8, "ip": 0.6, "card": 0.7, "phone": 0.6, "iban": 0.7, "ssn": 0.3, "secret": 0.3}
 _BONUS = 0.25
 
 
@@ -67,6 +78,16 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def looks_random(run: str) -> bool:
+    """Whether a run of characters mixes letters and digits as evenly as a drawn key does.
+
+    Words joined by dashes have few digits, and numbers few different characters.
+    """
+    digits = sum(c.isdigit() for c in run)
+    bits = -sum(n / len(run) * log2(n / len(run)) for n in Counter(run).values())
+    return 0.1 * len(run) <= digits < len(run) and bits >= 3
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     last = 0
     for m in _DOMAIN.finditer(text):
@@ -93,10 +114,14 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
             if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
                 yield "phone", *m.span()
     for m in _IBAN.finditer(text):
-        if len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *m.span()
+        length = _IBAN_LENGTHS.get(m[1])
+        if length and (whole := _IBAN_OF[length].match(text, m.start())) and mod97(whole[0].replace(" ", "")):
+            yield "iban", *whole.span()
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
+    for m in _SECRET.finditer(text):
+        if looks_random(m[0]):
+            yield "secret", *m.span()
 
 
 def find_personal_data(text: str | None, least: float = 0.5) -> list[Span]:

@@ -94,6 +94,11 @@ def test_personal_data_checks_context_and_masks(spark):
     text = "IBAN DE89 3704 0044 0532 0130 00, not DE88370400440532013000. ssn 123-45-6789"
     assert [s.kind for s in personal_data.find_personal_data(text)] == ["iban", "ssn"]
     assert not personal_data.find_personal_data("part 123-45-6789 of the series")
+    account = "DE89 3704 0044 0532 0130 00"
+    assert [(s.start, s.end) for s in personal_data.find_personal_data(f"{account} PLEASE PAY")] == [(0, len(account))]
+    key = "9f86d081884c7d659a2feaa0c55ad015"  # made up for the test
+    assert [s.kind for s in personal_data.find_personal_data(f'token = "{key}", commit {"x" * 50} {key}')] == ["secret"]
+    assert not personal_data.find_personal_data(f"token {'ab' * 20} a-token-of-many-joined-words {'7' * 25}")
     rows = personal_data.masked(frame(spark, ["ask me@mail.example now", None, ""])).collect()
     assert [r["text"] for r in rows] == ["ask <EMAIL> now", None, ""]
 
