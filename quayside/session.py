@@ -70,8 +70,15 @@ def lasting_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/quayside/{name}-{tables}"
 
 
+#: Bytes of rows that go to a Python worker at a time, unless the session says otherwise.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def workers_can_import(spark: SparkSession) -> None:
-    """Let Python workers import this package.
+    """Let Python workers import this package, and hand them rows in batches of bounded size.
+
+    Rows may hold long texts, and both sides keep more than one batch in memory.
 
     On a cluster the package is shipped with ``--py-files`` (or installed on the
     executors).  In local mode the workers start from the driver's environment, so the
@@ -81,6 +88,8 @@ def workers_can_import(spark: SparkSession) -> None:
 
     import quayside
 
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     sc = spark.sparkContext
     if not sc.master.startswith("local"):
         return

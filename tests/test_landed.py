@@ -4,6 +4,7 @@ run over the raw pages of the sf0.01 tables."""
 import collections
 import datetime as dt
 import json
+import re
 import xml.etree.ElementTree as ET
 
 import duckdb
@@ -190,3 +191,16 @@ def test_rejects(spark, sf01, pages):
             continue
         want.append((p["page_id"], reason))
     _same([(r.page_id, r.reason) for r in ingest.landed_page_rejects(spark, sf01).collect()], want)
+
+
+def test_cursor_page_records(spark, sf01, pages):
+    want = []
+    for resource in ("prospects", "accounts"):
+        latest, at, seen = {k[1]: json.loads(v["body"]) for k, v in _latest(pages, "engagement", resource).items()}, 1, set()
+        while at in latest and at not in seen and latest[at]["data"]:
+            seen.add(at)
+            want += [(resource, at, r["id"], r["type"]) for r in latest[at]["data"]]
+            link = re.search(r"page(?:\[|%5B)offset(?:\]|%5D)=(\d+)", latest[at]["links"].get("next") or "")
+            at = int(link[1]) // 100 + 1 if link else None
+    _same([tuple(r) for r in ingest.cursor_page_records(spark, sf01).collect()], want)
+    assert want

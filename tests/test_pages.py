@@ -67,3 +67,22 @@ def test_reject_reasons_in_order(spark):
     ])
     got = [r.reason for r in page_rejects(pages).orderBy("page_id").collect()]
     assert got == ["null_body", "unparseable", "error_status", "error_object", "missing_page_count", "unparseable"]
+
+
+def test_reachable_equals_a_plain_walk(spark, monkeypatch):
+    """Random links with runs, gaps, loops and entries in the middle of runs, over small blocks."""
+    from random import Random
+
+    from quayside.operators import chains
+    monkeypatch.setattr(chains, "BLOCK", 8)
+    draw, links, want = Random(3), [], set()
+    for group in map(str, range(25)):
+        there = {n: n + 1 if draw.random() < 0.85 else draw.choice([None, n, draw.randint(1, 60)])
+                 for n in range(1, 60) if n == 1 or draw.random() < 0.97}
+        links += [(group, n, to) for n, to in there.items()]
+        at = 1
+        while at in there and (group, at) not in want:
+            want.add((group, at))
+            at = there[at]
+    rows = spark.createDataFrame(links, "g string, page int, next int")
+    assert sorted(map(tuple, reachable(rows, ["g"], "page", "next", 1).collect())) == sorted(want)
