@@ -5,6 +5,7 @@ All texts and vectors here are made up for the tests.
 
 import os
 from collections import Counter, defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -109,8 +110,9 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, together):
         raw = (text or "").encode()
         gone = {k + j for k in range(len(raw) - size + 1) if doc is not None and first[raw[k:k + size]] < doc
                 for j in range(size)}
-        want.append((doc, len(raw), len(gone), sum(k - 1 not in gone for k in gone)))
-    got = repeated_passages.repeated_passage_digests(frame(spark, rows)).drop("kept_sha256").collect()
+        kept = sha256(bytes(b for k, b in enumerate(raw) if k not in gone)).hexdigest()
+        want.append((doc, len(raw), len(gone), sum(k - 1 not in gone for k in gone), kept))
+    got = repeated_passages.repeated_passage_digests(frame(spark, rows)).collect()
     assert Counter(map(tuple, got)) == Counter(want)
     assert max(largest) <= together
     assert repeated_passages.without_repeats(frame(spark, rows)).columns == ["doc_id", "text", "first", "key"]
@@ -185,3 +187,31 @@ def test_nearest_equals_all_scores(spark):
     for query, found in got.items():
         scores = sorted((-int(x[query] @ v), k) for k, v in x.items() if k != query)[:7]
         assert found == [(k, -s) for s, k in scores]
+
+
+def test_repeated_query_rows_neither_repeat_nor_crowd_out_results():
+    """More equal rows of a query than results wanted, over all blocks of dimensions."""
+    draw = np.random.default_rng(8)
+    x = np.floor(draw.normal(size=(48, 400)) * 100)
+    ids = np.arange(400)
+    ids[:30], x[:, :30] = 0, x[:, :1] * 3
+    query, vec, score = nearest.best_of_block(np.array([0]), x[:, :1], ids, x, 5)
+    scores = x[:, 0] @ x
+    assert vec.tolist() == sorted(ids[30:].tolist(), key=lambda k: (-scores[k], k))[:5] and len(query) == len(score) == 5
+
+
+def test_candidates_far_from_all_queries_are_dropped_early(monkeypatch):
+    """Only a twentieth of the candidates has any mass in the first dimensions, where the queries lie."""
+    draw, seen = np.random.default_rng(9), []
+    x = np.floor(draw.normal(size=(64, 2000)) * 10)
+    x[:16, 100:] = 0
+    x[:16, :100] *= 100
+    queries = np.where(np.arange(64)[:, None] < 16, x[:, :8], 0)
+    top = nearest._top
+    monkeypatch.setattr(nearest, "_top", lambda q, ids, scores, k: seen.append(scores.shape[1]) or top(q, ids, scores, k))
+    query, vec, score = nearest.best_of_block(np.arange(8), queries, np.arange(2000), x, 3)
+    assert seen[0] <= 100
+    whole = queries.T @ x
+    for q in range(8):
+        want = sorted((k for k in range(2000) if k != q), key=lambda k: (-whole[q, k], k))[:3]
+        assert vec[query == q].tolist() == want
