@@ -2,9 +2,10 @@
 
 Spark decides parallelism (one sender session per partition, so the partition count
 limits load on the receiver); the sender is plain Python called on executors through
-``mapInArrow`` (Arrow keeps null and NaN apart, which pandas does not).  Batches are cut within each partition.  Tasks can rerun, so delivery
-is at least once: jobs write the outcome table once and read it back rather than
-re-running the plan, and keyed actions carry an idempotency key.
+``mapInArrow`` (Arrow keeps null and NaN apart, which pandas does not).  Batches are cut
+within each partition.  Tasks can rerun, so delivery is at least once: jobs write the outcome
+table once and read it back rather than re-running the plan, and keyed actions carry an
+idempotency key.
 """
 
 from __future__ import annotations

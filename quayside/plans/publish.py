@@ -18,7 +18,7 @@ from quayside.functions.values import strip_newlines, zero_infinity
 from quayside.operators import delivery as D, meetings as M, webinars as W
 from quayside.operators.billing import current_invoices
 from quayside.operators.filters import field_filter as _field_filter, sorted_offset, time_range_filter
-from quayside.operators.payloads import contact_properties as _contact_properties, crm_payload, valid_email
+from quayside.operators.payloads import contact_properties as _contact_properties, crm_payload
 from quayside.operators.tables import KeyedTable
 from quayside.session import lasting_dir, scratch_dir, use_utc
 from quayside.sources.tables import read_table

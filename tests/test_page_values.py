@@ -126,8 +126,9 @@ def test_conformed_columns(spark):
 def test_billing_exports(spark, tmp_path):
     body = ('Invoice.Id,Invoice.InvoiceNumber,Invoice.Balance,Invoice.Status,Invoice.UpdatedDate,Account.Name\n'
             'i1,INV-1,12.50,Posted,2024-05-01T10:00:00+0200,"A, Inc"\ni2,,bad,,,\n')
-    spark.createDataFrame([(1, "exports/billing/a.csv", body, dt.datetime(2024, 1, 1))],
-                          "file_id long, path string, body string, modified_at timestamp_ntz").write.parquet(f"{tmp_path}/landed_files.parquet")
+    schema = "file_id long, path string, body string, modified_at timestamp_ntz"
+    spark.createDataFrame([(1, "exports/billing/a.csv", body, dt.datetime(2024, 1, 1))], schema).write.parquet(
+        f"{tmp_path}/landed_files.parquet")
     assert values(files.export_rows(spark, str(tmp_path))) == [
         ["exports/billing/a.csv", 1, "i1", "INV-1", Decimal("12.50"), "Posted", "2024-05-01 08:00:00", "A, Inc"],
         ["exports/billing/a.csv", 2, "i2", None, None, None, None, None]]
