@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..session import workers_can_import
 from .components import connected_components
-from .tables import sent_if_small, stored, text_key
+from .tables import lean, sent_if_small, stored, text_key
 from .textblocks import Block, blocks, by_text, mix, ranges, utf8
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
@@ -90,7 +90,7 @@ def _sketch_table(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_key().alias("key"), "text").mapInArrow(
-        sketch, f"doc_id {kind}, key binary, bands array<bigint>, sketch array<int>")
+        lean(sketch), f"doc_id {kind}, key binary, bands array<bigint>, sketch array<int>")
 
 
 def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -119,7 +119,7 @@ def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
              .groupBy("key").agg(F.first("text").alias("text")))
     texts = stored(texts, "candidate-texts")
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(lean(check), "a binary, b binary"))
 
 
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import workers_can_import
-from .tables import stored
+from .tables import lean, stored
 from .tokens import encoder
 
 Configuration = dict[int, int]
@@ -154,7 +154,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
+        lean(cut), f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
 
 
 def packed(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ..session import workers_can_import
+from .tables import lean
 
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
 
@@ -148,7 +149,7 @@ def personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        find, f"doc_id {kind}, spans array<struct<kind string, start bigint, end bigint, score double>>")
+        lean(find), f"doc_id {kind}, spans array<struct<kind string, start bigint, end bigint, score double>>")
 
 
 def mask(text: str | None, least: float = 0.5) -> str | None:
@@ -176,4 +177,4 @@ def masked(docs: DataFrame, least: float = 0.5) -> DataFrame:
                 columns["n_chars"] = pa.compute.utf8_length(columns["text"]).cast(columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
-    return docs.mapInArrow(replace, docs.schema)
+    return docs.mapInArrow(lean(replace), docs.schema)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ..session import workers_can_import
 from .boosting import Trees, fit_trees
+from .tables import lean
 from .textblocks import Block, blocks, by_text
 
 WINDOW = 5
@@ -107,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000) -
     names = [*FEATURES, "quality"]
     schema = T.StructType([*(T.StructField(n, T.DoubleType()) for n in FEATURES),
                            T.StructField("quality", labels.schema["quality"].dataType)])
-    found = rows.mapInArrow(measure, schema).toPandas().sort_values(names).to_numpy(float)
+    found = rows.mapInArrow(lean(measure), schema).toPandas().sort_values(names).to_numpy(float)
     return fit_trees(found[:, :-1], found[:, -1], np.array(list(FEATURES.values())))
 
 
@@ -135,7 +136,7 @@ def quality_verdicts(docs: DataFrame, model: Trees, least: float = 0.5) -> DataF
                            *(T.StructField(n, T.LongType()) for n in COUNTS),
                            T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType()),
                            T.StructField("quality", T.DoubleType())])
-    return docs.select("doc_id", "text").mapInArrow(score, schema)
+    return docs.select("doc_id", "text").mapInArrow(lean(score), schema)
 
 
 def accepted(docs: DataFrame, model: Trees, least: float = 0.5) -> DataFrame:
@@ -148,4 +149,4 @@ def accepted(docs: DataFrame, model: Trees, least: float = 0.5) -> DataFrame:
             kept = [judge(*statistics(block), model, least)[1] for _, _, block in blocks(batch.column(text))]
             yield batch.filter(pa.array(np.concatenate(kept) if kept else np.zeros(0, bool)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(lean(keep), docs.schema)

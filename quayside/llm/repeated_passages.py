@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import workers_can_import
-from .tables import sent_if_small, stored, text_key
+from .tables import lean, sent_if_small, stored, text_key
 from .textblocks import mix, ranges, utf8
 
 LENGTH, ANCHOR = 50, 16
@@ -114,7 +114,22 @@ def earliest_owner(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, owner
 
 
 def _shared_anchors(once: DataFrame) -> DataFrame:
-    """``first, twin, anchor, place`` of the anchors that texts of different ids hold."""
+    """``first, twin, anchor, place`` of the anchors that texts of different ids hold.
+
+    There are far more anchors than shared ones, and finding them costs less than keeping them.
+    So the first pass over the texts only counts who holds each, and the second finds them again.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in find(batches):
+            # The rows of a batch are few texts, each of which needs to name an anchor once.
+            first, anchor = found.column(0).to_numpy(), found.column(2).to_numpy()
+            order = np.lexsort((first, anchor))
+            first, anchor = first[order], anchor[order]
+            new = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
+            last = np.append(new[1:], True)[:len(anchor)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[new], first[new], first[last])],
+                                             ["anchor", "low", "high"])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(2))
@@ -127,15 +142,18 @@ def _shared_anchors(once: DataFrame) -> DataFrame:
                     [batch.column(0).take(take), batch.column(1).take(take), pa.array(value.view(np.int64)),
                      pa.array((place - own[text]).astype(np.int32))], ["first", "twin", "anchor", "place"])
 
-    found = stored(once.mapInArrow(find, "first bigint, twin int, anchor bigint, place int"), "anchors")
-    shared = found.groupBy("anchor").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
-    return found.join(sent_if_small(stored(shared.select("anchor"), "shared")), "anchor", "left_semi")
+    holders = once.mapInArrow(lean(count), "anchor bigint, low bigint, high bigint").groupBy("anchor").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"))
+    shared = stored(holders.where("low < high").select("anchor"), "shared")
+    found = once.mapInArrow(lean(find), "first bigint, twin int, anchor bigint, place int")
+    return found.join(sent_if_small(shared), "anchor", "left_semi")
 
 
 def _cut_outs(once: DataFrame) -> DataFrame:
     """``first, twin, anchor, place, around``: the text around each shared anchor."""
-    places = _shared_anchors(once).groupBy("first", "twin").agg(
-        F.collect_set(F.struct("place", "anchor")).alias("places"))
+    # Stored, so that the shuffled anchors are gone before the texts around them are written.
+    places = stored(_shared_anchors(once).groupBy("first", "twin").agg(
+        F.collect_set(F.struct("place", "anchor")).alias("places")), "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +167,7 @@ def _cut_outs(once: DataFrame) -> DataFrame:
                     ["first", "twin", "anchor", "place", "around"])
 
     return once.join(places, ["first", "twin"]).mapInArrow(
-        cut, "first bigint, twin int, anchor bigint, place int, around binary")
+        lean(cut), "first bigint, twin int, anchor bigint, place int, around binary")
 
 
 def _by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -184,9 +202,9 @@ def _repeated_runs(different: DataFrame) -> DataFrame:
             .agg(F.min("from").alias("from"), (F.max("from") + LENGTH).alias("to")).drop("span"))
 
 
-def _few_and_many(cuts: DataFrame, different: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """``different`` of the anchors with at most ``_TOGETHER`` cut-outs, and of the others if there are any."""
-    many = stored(cuts.groupBy("anchor").count().where(F.col("count") > _TOGETHER).select("anchor"), "frequent")
+def _few_and_many(different: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The different cut-outs of anchors with at most ``_TOGETHER``, and of the others if there are any."""
+    many = stored(different.groupBy("anchor").count().where(F.col("count") > _TOGETHER).select("anchor"), "frequent")
     if many.isEmpty():
         return different, None
     many = sent_if_small(many)
@@ -194,9 +212,13 @@ def _few_and_many(cuts: DataFrame, different: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _spans(once: DataFrame) -> DataFrame:
-    """``first, twin, start, end`` of the repeats in each text; they may overlap."""
-    cuts = stored(_cut_outs(once), "cut-outs").withColumn("low", F.greatest(F.lit(_BEFORE) - F.col("place"), F.lit(0)))
-    different = cuts.groupBy("anchor", "low", "around").agg(F.min("first").alias("least"), F.max("first").alias("most"))
+    """``first, twin, start, end`` of the repeats in each text; they may overlap.
+
+    Only different cut-outs are stored.  Which texts hold them is found by cutting once more.
+    """
+    cuts = _cut_outs(once).withColumn("low", F.greatest(F.lit(_BEFORE) - F.col("place"), F.lit(0)))
+    different = stored(cuts.groupBy("anchor", "low", "around").agg(
+        F.min("first").alias("least"), F.max("first").alias("most")), "cut-outs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_anchor(batches):
@@ -219,9 +241,9 @@ def _spans(once: DataFrame) -> DataFrame:
                 ["anchor", "mark", "owner", "from", "to"])
 
     mark = F.xxhash64("around", "low").alias("mark")
-    few, many = _few_and_many(cuts, different.select("anchor", mark, "low", "around", "least", "most"))
+    few, many = _few_and_many(different.select("anchor", mark, "low", "around", "least", "most"))
     repeats = (few.repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(compare, "anchor bigint, mark bigint, owner bigint, from bigint, to bigint"))
+               .mapInArrow(lean(compare), "anchor bigint, mark bigint, owner bigint, from bigint, to bigint"))
     if many is not None:
         repeats = repeats.union(_repeated_runs(many))
     return (cuts.select("first", "twin", "place", "anchor", mark).join(stored(repeats, "repeats"), ["anchor", "mark"])
@@ -285,7 +307,7 @@ def repeated_passage_digests(docs: DataFrame) -> DataFrame:
     return (rows.select("__key", "doc_id", "text").join(repeats, "__key", "left")
             .select("doc_id", "text", (F.col("doc_id") > F.col("__first")).alias("copied"),
                     F.when(F.col("doc_id").isNotNull(), F.col("__spans")).alias("spans"))
-            .mapInArrow(digest, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
+            .mapInArrow(lean(digest), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -313,4 +335,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return (rows.join(repeats, "__key", "left")
             .select(*names, (F.col("doc_id") > F.col("__first")).alias("__copied"),
                     F.when(F.col("doc_id").isNotNull(), F.col("__spans")).alias("__spans"))
-            .mapInArrow(shorten, docs.schema))
+            .mapInArrow(lean(shorten), docs.schema))

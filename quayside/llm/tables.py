@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +42,19 @@ def sent_if_small(df: DataFrame, most_rows: int = 250_000) -> DataFrame:
 def text_key(column: str = "text") -> Column:
     """16 bytes that stand for a whole text; null counts as empty."""
     return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))
+
+
+def lean(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """The same work for ``mapInArrow``, which gives freed memory back to the system when a task ends.
+
+    Spark reuses Python workers, and their allocators would keep some hundred megabytes for good.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+                trim(0)
+    return run

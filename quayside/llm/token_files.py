@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, workers_can_import
-from .tables import stored
+from .tables import lean, stored
 from .tokens import encoder
 
 SEQUENCES_IN_BATCH = 1024
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
     ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
                .select("doc_id", "text", F.spark_partition_id().alias("part")))
     index = stored(ordered.mapInArrow(
-        write, f"doc_id {kind}, file string, part int, at bigint, n_tokens bigint"), "token-index")
+        lean(write), f"doc_id {kind}, file string, part int, at bigint, n_tokens bigint"), "token-index")
     # One row for each file: its place is the sum of the files before it.
     sizes = index.groupBy("file", "part").agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,7 +156,7 @@ def read_tokens(index: DataFrame) -> DataFrame:
     names = index.columns
     kind = index.schema["doc_id"].dataType.simpleString()
     return index.mapInArrow(
-        read, f"doc_id {kind}, file string, at bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+        lean(read), f"doc_id {kind}, file string, at bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_file_checksums(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
