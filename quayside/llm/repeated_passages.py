@@ -262,8 +262,8 @@ def _repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     once = (rows.select("__key", "doc_id", F.coalesce("text", F.lit("")).alias("text")).join(texts, "__key")
             .where("doc_id = first").select("first", "twin", "text"))
 
-    spans = _spans(stored(once, "different-texts")).groupBy("first", "twin").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = stored(_spans(stored(once, "different-texts")).groupBy("first", "twin").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
     return rows, texts.join(spans, ["first", "twin"], "left").select(
         "__key", F.col("first").alias("__first"), F.col("spans").alias("__spans"))
 
