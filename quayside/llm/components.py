@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import discard, stored
 
 
 def _ordered(links: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link")).select("link.*")
-        links = stored(_ordered(small), "links")
+        older, links = links, stored(_ordered(small), "links")
+        discard(older)
         now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

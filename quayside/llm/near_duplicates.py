@@ -7,9 +7,10 @@ text's slowest register can't change it, so its process ends early.  Two texts a
 register with a probability that equals the Jaccard similarity of their sets.
 
 Registers are grouped into bands.  Texts that share a band are candidates: each is checked
-against one hub of the bucket, and those that aren't alike to the hub against the bucket's
-other texts.  A link needs an exact Jaccard similarity of the shingle sets of at least
-``similarity``.  Exact copies count as one text throughout.
+against one hub of the bucket.  Where that leaves a bucket in several classes, its texts meet
+in random crowds, eight times as large each time, until the bucket is one class or one crowd.
+Small crowds join most of a large group, so only texts outside its main class meet many others.
+A link needs an exact Jaccard similarity of the shingle sets of at least ``similarity``.  Exact copies count as one text throughout.
 
 Null and empty texts, and texts without words, are copies of nothing.  A text of fewer
 than five words is one shingle.  Repeated rows fall into one class.  An empty table gives
@@ -27,13 +28,14 @@ from pyspark.sql import functions as F
 
 from ..session import workers_can_import
 from .components import connected_components
-from .tables import lean, sent_if_small, stored, text_key
+from .tables import discard, lean, sent_if_small, stored, text_key
 from .textblocks import Block, blocks, by_text, mix, ranges, utf8
 
 SHINGLE, BANDS, ROWS = 5, 20, 4
 REGISTERS = BANDS * ROWS
 _ELEMENT = np.uint64((1 << 54) - 1)
 _STEP = np.uint64(0xD1342543DE82EF95)
+_CROWD = 8  # texts of a bucket that meet at first
 
 
 def _elements(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -108,54 +110,79 @@ def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The candidate ``pairs (a, b)`` of text keys that are alike, checked on the texts."""
+    """A stored table of the candidate ``pairs (a, b)`` of text keys that are alike, checked on the texts."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = jaccard(batch.column(2), batch.column(3)) >= similarity
             yield batch.select([0, 1]).filter(pa.array(alike))
 
+    pairs = stored(pairs, "pairs")
     needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "candidates")
     texts = (docs.select(text_key().alias("key"), "text").join(sent_if_small(needed), "key", "left_semi")
              .groupBy("key").agg(F.first("text").alias("text")))
     texts = stored(texts, "candidate-texts")
-    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(lean(check), "a binary, b binary"))
+    alike = stored(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                   .select("a", "b", "text_a", "text_b").mapInArrow(lean(check), "a binary, b binary"), "alike")
+    discard(pairs, needed, texts)
+    return alike
+
+
+def _meetings(mixed: DataFrame, crowd: int, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of texts of different classes that meet in a crowd and have sketches that agree enough.
+
+    A bucket of up to ``crowd`` texts is one crowd; a larger one is dealt into crowds of about that size.
+    """
+    dealt = mixed.withColumn("crowd", F.pmod(F.xxhash64("key", "bucket", F.lit(crowd)), F.ceil(F.col("size") / crowd)))
+    one, other = (dealt.select("bucket", "crowd", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "root", "sketch")], *more)
+                  for side, more in (("a", ["main"]), ("b", [])))
+    # 80 registers of texts alike by 0.8 agree in 64; 4.5 standard deviations less is 48.
+    spread = (similarity * (1 - similarity) * REGISTERS) ** 0.5
+    agree = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
+    return (one.where("root_a != main").join(other, ["bucket", "crowd"])
+            .where((F.col("root_a") != F.col("root_b")) & (agree >= similarity * REGISTERS - 4.5 * spread))
+            .select(F.greatest("key_a", "key_b").alias("a"), F.least("key_a", "key_b").alias("b")).distinct())
 
 
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id, key, root`` for every row with words; rows of one class share the root."""
+    """``doc_id, key, root``, stored, for every row with words; rows of one class share the root."""
     workers_can_import(docs.sparkSession)
-    rows = stored(_sketch_table(docs), "sketches").where("bands IS NOT NULL")
+    sketched = stored(_sketch_table(docs), "sketches")
+    rows = sketched.where("bands IS NOT NULL")
     texts = rows.groupBy("key").agg(F.first("bands").alias("bands"))
     entries = texts.select("key", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("key").alias("hub"), F.max("key").alias("top")).where("hub < top")
     members = stored(entries.join(shared.select("bucket", "hub"), "bucket"), "buckets")
     pairs = members.where("key > hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(_links(docs, stored(pairs, "pairs"), similarity), "alike")
-    roots = connected_components(links)
-
-    # Texts that their hub isn't alike to may still be alike to others of the bucket.
-    def rooted(df: DataFrame, key: str, root: str) -> DataFrame:
-        return (df.join(roots.select(F.col("node").alias(key), F.col("root").alias("found")), key, "left")
-                .withColumn(root, F.coalesce("found", key)).drop("found"))
-
-    strays = rooted(rooted(members, "key", "root"), "hub", "hub_root").where("root != hub_root")
-    strays = stored(strays.select("bucket", "key", "root"), "strays")
-    if not strays.isEmpty():
-        sketch = rows.groupBy("key").agg(F.first("sketch").alias("sketch"))
-        others = rooted(members.join(strays.select("bucket").distinct(), "bucket", "left_semi"), "key", "root")
-        # 80 registers of texts alike by 0.8 agree in 64; 4.5 standard deviations less is 48.
-        spread = (similarity * (1 - similarity) * REGISTERS) ** 0.5
-        agree = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
-        pairs = (strays.join(sketch, "key").toDF("a", "bucket", "root_a", "sketch_a")
-                 .join(others.select("bucket", "key", "root").join(sketch, "key")
-                       .toDF("b", "bucket", "root_b", "sketch_b"), "bucket")
-                 .where((F.col("root_a") != F.col("root_b")) & (agree >= similarity * REGISTERS - 4.5 * spread))
-                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        more = stored(_links(docs, stored(pairs, "pairs"), similarity), "alike")
+    alike = _links(docs, pairs, similarity)
+    roots = connected_components(alike)
+    discard(alike)
+
+    def rooted(df: DataFrame) -> DataFrame:
+        return (df.join(roots.select(F.col("node").alias("key"), F.col("root").alias("found")), "key", "left")
+                .withColumn("root", F.coalesce("found", "key")).drop("found"))
+
+    def mixed(df: DataFrame, met: int) -> DataFrame:
+        """The buckets of several classes and more than ``met`` texts, with their size and main class."""
+        placed = rooted(df)
+        classes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        open_ = classes.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root"))["root"].alias("main"),
+                                              F.count("*").alias("classes")).where(f"classes > 1 AND size > {met}")
+        return placed.join(open_.drop("classes"), "bucket")
+
+    # Two texts of a bucket have met already, as one is the hub.
+    sketch = rows.groupBy("key").agg(F.first("sketch").alias("sketch"))
+    left, crowd = stored(mixed(members.select("bucket", "key"), 2).join(sketch, "key"), "mixed"), _CROWD
+    discard(members)
+    while not left.isEmpty():
+        more = _links(docs, _meetings(left, crowd, similarity), similarity)
         if not more.isEmpty():
-            roots = connected_components(links.union(more))
-    return rooted(rows.select("doc_id", "key"), "key", "root")
+            roots = connected_components(roots.toDF("a", "b").union(more))
+        before, left = left, stored(mixed(left.select("bucket", "key", "sketch"), crowd), "mixed")
+        discard(before, more)
+        crowd *= 8
+    classes = stored(rooted(rows.select("doc_id", "key")), "classes")
+    discard(sketched, left)
+    return classes
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -172,13 +199,14 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def without_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class, that of the smallest id (null ids come last)."""
-    rows = stored(_classes(docs, similarity), "classes")
+    rows = _classes(docs, similarity)
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "key")
     first = rows.groupBy("root").agg(F.min(order).alias("first"))
     counted = rows.groupBy("root", "doc_id", "key").agg(F.count("*").alias("times"))
     marked = counted.join(first, "root").select(
         "key", "doc_id", "times", (order == F.col("first")).alias("stays"))
     marked = stored(marked.where("NOT stays OR times > 1"), "copies")
+    discard(rows)
 
     names, row = docs.columns, docs.withColumn("__key", text_key())
     marked = sent_if_small(marked.withColumnsRenamed({"key": "__other", "doc_id": "__id"}))

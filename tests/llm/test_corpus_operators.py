@@ -56,6 +56,34 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[k] for k in range(len(texts))] == own
 
 
+def test_a_large_group_is_joined_without_all_its_pairs(spark, monkeypatch):
+    """Copies with one to four of 200 words changed: many are alike to some others only."""
+    draw, size = np.random.default_rng(12), 400
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for k in range(size):
+        copy = list(base)
+        for at in draw.integers(200, size=draw.integers(1, 5)):
+            copy[at] = f"new{k}x{at}"
+        texts.append(" ".join(copy))
+    links, compared = near_duplicates._links, []
+
+    def watched(docs, pairs, similarity):
+        compared.append(pairs.count())
+        return links(docs, pairs, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", watched)
+    got = dict(near_duplicates.duplicate_classes(frame(spark, enumerate(texts))).collect())
+    sets, own = [shingles(x) for x in texts], list(range(size))
+    for a in range(size):
+        for b in range(a):
+            if own[a] != own[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((own[a], own[b]))
+                own = [low if x == high else x for x in own]
+    assert [got[k] for k in range(size)] == own
+    assert sum(compared) < size * size / 8
+
+
 @pytest.mark.parametrize("times", [1, 50])
 def test_sketches_agree_as_often_as_sets_are_alike(times):
     draw = np.random.default_rng(4)
@@ -118,6 +146,26 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, together):
     assert repeated_passages.without_repeats(frame(spark, rows)).columns == ["doc_id", "text", "first", "key"]
 
 
+def test_repeats_keep_each_byte_once_and_leave_no_large_tables(spark, monkeypatch):
+    keep, sizes = repeated_passages._stretches, []
+
+    def watched(*tables):
+        found = keep(*tables)
+        sizes.append(found.selectExpr("sum(length(stretch))").first()[0])
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_stretches", watched)
+    shared = " ".join(f"word{k}" for k in range(300))
+    texts = [f"{k} {shared} {k}" for k in range(4)]
+    folder = scratch_dir(spark, "any").removeprefix("file:").rpartition("/")[0]
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    got = repeated_passages.repeated_passage_digests(frame(spark, enumerate(texts)))
+    left = {name.rpartition("-")[0] for name in set(os.listdir(folder)) - before}
+    assert left <= {"texts", "spans", "frequent"}
+    assert len(shared) < sizes[0] <= sum(map(len, texts))
+    assert sorted(r["n_removed"] > 0 for r in got.collect()) == [False, True, True, True]
+
+
 @pytest.mark.parametrize("count", [0, 1, 30, 5000])
 def test_packing_places_every_length_once(count):
     lengths = np.random.default_rng(count).integers(1, 65, count)
