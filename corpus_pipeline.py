@@ -15,7 +15,7 @@ from quayside.llm.personal_data import masked
 from quayside.llm.quality import accepted, fit_quality
 from quayside.llm.queries import tokenizer_file
 from quayside.llm.repeated_passages import without_repeats
-from quayside.llm.tables import stored
+from quayside.llm.tables import discard, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,5 +52,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the table ``documents``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        before, docs = docs, stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        discard(before)
     return docs
