@@ -7,10 +7,11 @@ text's slowest register can't change it, so its process ends early.  Two texts a
 register with a probability that equals the Jaccard similarity of their sets.
 
 Registers are grouped into bands.  Texts that share a band are candidates: each is checked
-against one hub of the bucket.  Where that leaves a bucket in several classes, its texts meet
-in random crowds, eight times as large each time, until the bucket is one class or one crowd.
-Small crowds join most of a large group, so only texts outside its main class meet many others.
-A link needs an exact Jaccard similarity of the shingle sets of at least ``similarity``.  Exact copies count as one text throughout.
+against one hub of the bucket, the text that shares most bands with others.  Where that leaves
+a bucket in several classes, the rest is found exactly: shingles have one order, rare ones
+first, and two alike texts must share one near the beginning of both.
+A link needs an exact Jaccard similarity of the shingle sets of at least ``similarity``.
+Exact copies count as one text throughout.
 
 Null and empty texts, and texts without words, are copies of nothing.  A text of fewer
 than five words is one shingle.  Repeated rows fall into one class.  An empty table gives
@@ -35,7 +36,8 @@ SHINGLE, BANDS, ROWS = 5, 20, 4
 REGISTERS = BANDS * ROWS
 _ELEMENT = np.uint64((1 << 54) - 1)
 _STEP = np.uint64(0xD1342543DE82EF95)
-_CROWD = 8  # texts of a bucket that meet at first
+_COMMON = 100_000  # frequent shingles whose counts every task knows; others come first in the order
+_SIZES = 0.05  # sizes of a cell differ by at most this share
 
 
 def _elements(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +76,7 @@ def sketches(block: Block) -> np.ndarray:
 
 
 def _sketch_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, bands, sketch`` for every row; both lists are null without words."""
+    """``doc_id, key, bands`` for every row; without words the bands are null."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end, block in blocks(batch.column(2)):
@@ -83,16 +85,14 @@ def _sketch_table(docs: DataFrame) -> DataFrame:
                 for k in range(ROWS):
                     bands = mix(bands + found[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64))
                 empty = pa.array(np.diff(block.words_at) == 0)
-                lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(kind))
-                         for x, kind in ((bands.view(np.int64), pa.int64()),
-                                         (found.astype(np.uint32).view(np.int32), pa.int32()))]
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at),
-                     *(pa.compute.if_else(empty, None, x) for x in lists)], ["doc_id", "key", "bands", "sketch"])
+                     pa.compute.if_else(empty, None, lists.cast(pa.list_(pa.int64())))], ["doc_id", "key", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_key().alias("key"), "text").mapInArrow(
-        lean(sketch), f"doc_id {kind}, key binary, bands array<bigint>, sketch array<int>")
+        lean(sketch), f"doc_id {kind}, key binary, bands array<bigint>")
 
 
 def jaccard(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -127,20 +127,81 @@ def _links(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     return alike
 
 
-def _meetings(mixed: DataFrame, crowd: int, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` of texts of different classes that meet in a crowd and have sketches that agree enough.
+def _shingle_sets(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """``key, root, shingles``, stored, for the texts of ``placed (key, root)``."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, end, block in blocks(batch.column(2)):
+                text, shingle = _elements(block)
+                offsets = np.concatenate(([0], np.cumsum(np.bincount(text, minlength=block.n)))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, end - at), batch.column(1).slice(at, end - at),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.astype(np.int64)))],
+                    ["key", "root", "shingles"])
+
+    texts = (docs.select(text_key().alias("key"), "text").join(sent_if_small(placed), "key")
+             .groupBy("key", "root").agg(F.first("text").alias("text")))
+    return stored(texts.mapInArrow(lean(listed), "key binary, root binary, shingles array<bigint>"), "shingles")
+
 
-    A bucket of up to ``crowd`` texts is one crowd; a larger one is dealt into crowds of about that size.
+def _beginnings(sets: DataFrame, counts: DataFrame, similarity: float) -> DataFrame:
+    """``key, root, size, place, shingle`` for the first shingles of each set, rare ones first.
+
+    Two alike sets share one of them.  That holds for any order that all sets have in common, so
+    counts of the most frequent shingles are enough.
     """
-    dealt = mixed.withColumn("crowd", F.pmod(F.xxhash64("key", "bucket", F.lit(crowd)), F.ceil(F.col("size") / crowd)))
-    one, other = (dealt.select("bucket", "crowd", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "root", "sketch")], *more)
-                  for side, more in (("a", ["main"]), ("b", [])))
-    # 80 registers of texts alike by 0.8 agree in 64; 4.5 standard deviations less is 48.
-    spread = (similarity * (1 - similarity) * REGISTERS) ** 0.5
-    agree = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
-    return (one.where("root_a != main").join(other, ["bucket", "crowd"])
-            .where((F.col("root_a") != F.col("root_b")) & (agree >= similarity * REGISTERS - 4.5 * spread))
-            .select(F.greatest("key_a", "key_b").alias("a"), F.least("key_a", "key_b").alias("b")).distinct())
+    common = (counts.where("count > 8").orderBy(F.desc("count"), "shingle").limit(_COMMON)
+              .toPandas().sort_values("shingle").to_numpy(np.int64).reshape(-1, 2))
+    known, times = np.append(common[:, 0], np.iinfo(np.int64).max), np.append(common[:, 1], 0)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(2).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            shingle, text = batch.column(2).flatten().to_numpy(), np.repeat(np.arange(len(size)), size)
+            at = np.searchsorted(known, shingle)
+            order = np.lexsort((shingle, np.where(known[at] == shingle, times[at], 0), text))
+            place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+            early = place <= (1 - similarity) * size[text] + 1e-6
+            text, place, shingle = text[early], place[early], shingle[order][early]
+            rows = pa.array(text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, (size[text], place, shingle))],
+                ["key", "root", "size", "place", "shingle"])
+
+    return sets.mapInArrow(lean(begin), "key binary, root binary, size bigint, place bigint, shingle bigint")
+
+
+def _possible_links(docs: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
+    """Every pair ``a, b`` of ``placed (key, root)`` with different roots that may be alike, stored.
+
+    Sets of n and m shingles that are alike share at least ``similarity / (1 + similarity) * (n + m)``.
+    The first shingle that they share has so many behind it in both, which bounds the size of the other
+    set for each place.  Texts meet by shingle and cells of both sizes.
+    """
+    sets = _shingle_sets(docs, placed)
+    counts = stored(sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+                    .where("count > 1"), "shingle-counts")
+    share, slack = similarity / (1 + similarity), 1e-6
+    least, most = F.col("size") * similarity - slack, (F.col("size") - F.col("place")) / share - F.col("size") + slack
+    cell = lambda size: F.floor(F.log(size) / _SIZES)
+    entries = (_beginnings(sets, counts, similarity).join(sent_if_small(counts), "shingle", "left_semi")
+               .where(most >= least)
+               .withColumns({"own": cell(F.col("size")), "other": F.explode(F.sequence(cell(least), cell(most)))})
+               .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    entries, meeting = stored(entries, "beginnings"), ["shingle", "low", "high"]
+    main = (entries.groupBy(*meeting, "root").agg(F.count("*").alias("n")).groupBy(*meeting)
+            .agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("classes")).where("classes > 1"))
+    mixed = stored(entries.join(main.drop("classes"), meeting), "meetings")
+    one, two = (mixed.select("shingle", "main", *[F.col(c).alias(f"{c}_{side}") for c in ("key", "root", "size", "place")],
+                             F.col(own).alias("of_a"), F.col(other).alias("of_b"))
+                for side, own, other in (("a", "own", "other"), ("b", "other", "own")))
+    behind = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    pairs = (one.where("root_a != main").join(two.drop("main"), ["shingle", "of_a", "of_b"])
+             .where((F.col("root_a") != F.col("root_b")) & (behind >= (F.col("size_a") + F.col("size_b")) * share - slack))
+             .select(F.greatest("key_a", "key_b").alias("a"), F.least("key_a", "key_b").alias("b")).distinct())
+    pairs = stored(pairs, "possible-links")
+    discard(sets, counts, entries, mixed)
+    return pairs
 
 
 def _classes(docs: DataFrame, similarity: float) -> DataFrame:
@@ -150,9 +211,13 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
     rows = sketched.where("bands IS NOT NULL")
     texts = rows.groupBy("key").agg(F.first("bands").alias("bands"))
     entries = texts.select("key", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("key").alias("hub"), F.max("key").alias("top")).where("hub < top")
-    members = stored(entries.join(shared.select("bucket", "hub"), "bucket"), "buckets")
-    pairs = members.where("key > hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(entries.join(shared, "bucket"), "buckets")
+    # The text that many others resemble is alike to more of them than a chance one.
+    weights = members.groupBy("key").agg(F.sum("size").alias("weight"))
+    hubs = members.join(weights, "key").groupBy("bucket").agg(F.max(F.struct("weight", "key"))["key"].alias("hub"))
+    pairs = (members.join(hubs, "bucket").where("key != hub")
+             .select(F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct())
     alike = _links(docs, pairs, similarity)
     roots = connected_components(alike)
     discard(alike)
@@ -161,25 +226,17 @@ def _classes(docs: DataFrame, similarity: float) -> DataFrame:
         return (df.join(roots.select(F.col("node").alias("key"), F.col("root").alias("found")), "key", "left")
                 .withColumn("root", F.coalesce("found", "key")).drop("found"))
 
-    def mixed(df: DataFrame, met: int) -> DataFrame:
-        """The buckets of several classes and more than ``met`` texts, with their size and main class."""
-        placed = rooted(df)
-        classes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        open_ = classes.groupBy("bucket").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root"))["root"].alias("main"),
-                                              F.count("*").alias("classes")).where(f"classes > 1 AND size > {met}")
-        return placed.join(open_.drop("classes"), "bucket")
-
     # Two texts of a bucket have met already, as one is the hub.
-    sketch = rows.groupBy("key").agg(F.first("sketch").alias("sketch"))
-    left, crowd = stored(mixed(members.select("bucket", "key"), 2).join(sketch, "key"), "mixed"), _CROWD
+    placed = rooted(members.where("size > 2"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    left = stored(placed.join(mixed, "bucket", "left_semi").select("key", "root").distinct(), "mixed")
     discard(members)
-    while not left.isEmpty():
-        more = _links(docs, _meetings(left, crowd, similarity), similarity)
+    if not left.isEmpty():
+        possible = _possible_links(docs, left, similarity)
+        more = _links(docs, possible, similarity)
         if not more.isEmpty():
             roots = connected_components(roots.toDF("a", "b").union(more))
-        before, left = left, stored(mixed(left.select("bucket", "key", "sketch"), crowd), "mixed")
-        discard(before, more)
-        crowd *= 8
+        discard(possible, more)
     classes = stored(rooted(rows.select("doc_id", "key")), "classes")
     discard(sketched, left)
     return classes

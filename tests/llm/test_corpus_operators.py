@@ -84,6 +84,28 @@ def test_a_large_group_is_joined_without_all_its_pairs(spark, monkeypatch):
     assert sum(compared) < size * size / 8
 
 
+def test_texts_of_one_template_that_are_not_alike_enough_are_not_all_compared(spark, monkeypatch):
+    """Each has 5 of 200 words changed, so that two are alike by about 0.6; one pair is alike."""
+    draw, size = np.random.default_rng(5), 300
+    texts = []
+    for k in range(size):
+        copy = [f"w{k}" for k in range(200)]
+        for at in draw.choice(np.arange(5, 195, 6), 5, replace=False):
+            copy[at] = f"new{k}x{at}"
+        texts.append(" ".join(copy))
+    texts.append(texts[7] + " end")
+    links, compared = near_duplicates._links, []
+
+    def watched(docs, pairs, similarity):
+        compared.append(pairs.count())
+        return links(docs, pairs, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", watched)
+    got = dict(near_duplicates.duplicate_classes(frame(spark, enumerate(texts))).collect())
+    assert got == {k: k for k in range(size)} | {size: 7}
+    assert sum(compared[1:]) < size  # what follows the comparisons with one text of each bucket
+
+
 @pytest.mark.parametrize("times", [1, 50])
 def test_sketches_agree_as_often_as_sets_are_alike(times):
     draw = np.random.default_rng(4)
