@@ -29,6 +29,7 @@ from .tables import lean, stored
 from .tokens import encoder
 
 Configuration = dict[int, int]
+_SHARE = 20_000  # pieces that one task sorts together with their ids, about 80 MB at most
 
 
 def fullest(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Configuration:
@@ -139,7 +140,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
                     cuts.append((k, a, b - a))
                     pieces.append(ids[a:b].astype("<u4").tobytes())
                 size += 4 * len(ids)
-                if size > 1 << 24:
+                if size > 1 << 22:
                     yield table(batch, rows, cuts, pieces)
                     rows, cuts, pieces, size = [], [], [], 0
             if rows:
@@ -166,7 +167,7 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
     # Numbers within a length: counted in shares of the rows, each behind the shares before it.
     names = pieces.columns
     total = pieces.count()
-    shares = max(1, total // 200_000)
+    shares = max(1, total // _SHARE)
     rows = pieces.withColumn("__share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
     counts = stored(rows.groupBy("length", "__share").count(), "length-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}

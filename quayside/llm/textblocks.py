@@ -16,6 +16,9 @@ import pyarrow as pa
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Bytes of text in a block; its arrays take about 70 times as much memory.
+BLOCK_BYTES = 1 << 18
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SYMBOL_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -56,7 +59,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def ranges(offsets: np.ndarray, most_bytes: int = 1 << 20, most_rows: int = 1000) -> Iterator[tuple[int, int]]:
+def ranges(offsets: np.ndarray, most_bytes: int = BLOCK_BYTES, most_rows: int = 1000) -> Iterator[tuple[int, int]]:
     """Cut the rows into runs of about ``most_bytes``; a longer text is a run by itself."""
     at, n = 0, len(offsets) - 1
     while at < n:
@@ -122,7 +125,7 @@ class Block:
         return value, text, first
 
 
-def blocks(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, Block]]:
+def blocks(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Block]]:
     """The column in blocks: first row, end row and the block of their texts."""
     data, offsets = utf8(column)
     for at, end in ranges(offsets, most_bytes):

@@ -115,7 +115,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of a string column; null counts as empty."""
-        for _, _, block in blocks(column, 1 << 21):
+        for _, _, block in blocks(column, 1 << 19):
             data = block.data
             cut = np.zeros(len(data) + 1, bool)
             cut[:-2] = (data[:-1] == 0x20) & ~_UNCUT[data[1:]] if len(data) else False

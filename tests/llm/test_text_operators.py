@@ -5,6 +5,7 @@ All texts, names and numbers here are made up for the tests.
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 
@@ -169,3 +170,13 @@ def test_small_texts_of_every_kind_pass_all_operators(spark):
         assert len(row["ids"]) == len(row["offsets"]) and (not row["offsets"] or row["offsets"][0] == 0)
     digests = {r["doc_id"]: r["decoded_sha256"] for r in byte_pairs.round_trip_digests(docs, ranks).collect()}
     assert digests[5] == sha256(ODD[5].encode()).hexdigest()
+
+
+def test_statistics_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"w{k * n % 997}" for k in range(300)) for n in range(2000)])
+    tracemalloc.start()
+    for _, _, block in blocks(texts):
+        quality.statistics(block)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
